@@ -9,6 +9,7 @@ from vigil.functions.useragent import browser_name, os_name
 from vigil.operators import ingest
 from vigil.operators.resources import resource_events
 from vigil.sources.tables import read_events, read_table
+from vigil.streaming.rate_limit import REQUEST_LIMIT, rate_limit_offenders
 
 
 def unpack_requests_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +63,35 @@ def resource_events_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_retries_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.drop_retries(read_events(spark, data_dir))
+
+
+def rate_limit_offenders_table(spark: SparkSession, data_dir: str,
+                               limit: int = REQUEST_LIMIT) -> DataFrame:
+    """Addresses above ``limit`` requests in any five-minute window."""
+    return rate_limit_offenders(read_table(spark, data_dir, "ingest_requests"), limit)
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+
+CLASSIFY_USER_AGENT_SQL = """
+SELECT request_id,
+       CASE WHEN contains(user_agent, 'iPhone') OR contains(user_agent, 'iPad') THEN 'iOS'
+            WHEN contains(user_agent, 'Windows') THEN 'Windows'
+            WHEN contains(user_agent, 'Mac OS X') THEN 'macOS'
+            WHEN contains(user_agent, 'Android') THEN 'Android'
+            WHEN contains(user_agent, 'Linux') THEN 'Linux' ELSE 'unknown' END AS os,
+       CASE WHEN contains(user_agent, 'Edg/') THEN 'Edge'
+            WHEN contains(user_agent, 'Chrome/') THEN 'Chrome'
+            WHEN contains(user_agent, 'Firefox/') THEN 'Firefox'
+            WHEN contains(user_agent, 'Safari/') THEN 'Safari' ELSE 'unknown' END AS browser
+FROM ingest_requests
+"""
+
+RESOURCE_EVENTS_SQL = """
+SELECT entry_id, session_id, epoch_ms(captured_at) AS timestamp, 'resource' AS event_type,
+       CASE initiator_type WHEN 'fetch' THEN 'fetch' ELSE 'xhr' END AS event_name, 'web' AS platform,
+       name AS url, CAST(floor(duration_ms + 0.5) AS BIGINT) AS duration, transfer_size
+FROM resource_timings WHERE initiator_type IN ('fetch', 'xmlhttprequest')
+"""
+
+DROP_RETRIES_SQL = "SELECT DISTINCT * FROM rum_events"
