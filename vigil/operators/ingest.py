@@ -85,8 +85,8 @@ def elements(v: Column) -> Column:
 
 def missing_keys(obj: Column) -> Column:
     """Required envelope keys absent from the object, in their declared order."""
-    return F.filter(F.array(*[F.lit(k) for k in REQUIRED_KEYS]),
-                    lambda k: ~F.map_contains_key(obj, k))
+    return F.array_compact(F.array(*[F.when(~F.map_contains_key(obj, k), F.lit(k))
+                                     for k in REQUIRED_KEYS]))
 
 
 def _iso_ms(s: Column) -> Column:
@@ -119,18 +119,34 @@ def timestamp_ms(t: Column) -> Column:
     return F.when((ms >= MIN_EVENT_MS) & (ms <= MAX_EVENT_MS), ms)
 
 
-def check_candidate(v: Column) -> dict[str, Column]:
-    """Validation columns of one candidate VARIANT (already parsed)."""
-    obj = as_object(v)
-    missing = missing_keys(obj)
-    platform = obj.getItem("platform")
-    platform_ok = F.coalesce(json_type(platform) == "STRING", F.lit(False))
-    ms = timestamp_ms(obj.getItem("timestamp"))
-    reason = (F.when(obj.isNull(), "bad_json")
-              .when(F.size(missing) > 0, "missing_keys")
-              .when(~platform_ok, "bad_platform")
-              .when(ms.isNull(), "bad_timestamp"))
-    return {"obj": obj, "missing": missing, "ms": ms, "reason": reason}
+def with_checks(df: DataFrame, value_col: str) -> DataFrame:
+    """Add ``obj``, ``ms``, ``missing`` and ``reason`` for the candidate VARIANT column.
+
+    Each step is its own projection so that the parsed value is computed
+    once and then referenced, instead of being re-derived inside every check.
+    """
+    staged = df.withColumn("obj", as_object(F.col(value_col)))
+    staged = staged.select(
+        "*", missing_keys(F.col("obj")).alias("missing"),
+        F.coalesce(json_type(F.col("obj").getItem("platform")) == "STRING",
+                   F.lit(False)).alias("_platform_ok"),
+        timestamp_ms(F.col("obj").getItem("timestamp")).alias("ms"))
+    reason = (F.when(F.col("obj").isNull(), "bad_json")
+              .when(F.size("missing") > 0, "missing_keys")
+              .when(~F.col("_platform_ok"), "bad_platform")
+              .when(F.col("ms").isNull(), "bad_timestamp"))
+    return fence(staged.withColumn("reason", reason).drop("_platform_ok"))
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """Stop later filters from being pushed into the projections below.
+
+    Filters on ``reason`` would otherwise be rewritten in terms of the full
+    parse-and-check expressions and evaluate them again for every reference.
+    A one-element ``inline`` is a generator, which filters on its output
+    cannot pass.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 # -- IP removal and serialisation ----------------------------------------------
@@ -165,12 +181,11 @@ def json_text(v: Column) -> Column:
     return F.when(json_type(v) == "STRING", F.try_variant_get(v, "$", "string")).otherwise(F.to_json(v))
 
 
-def envelope_row(obj: Column, ms: Column) -> list[Column]:
-    """The stored columns of a valid candidate object (IP removed, JSON as text)."""
+def envelope_row(obj: Column, ms: Column, ctx: Column) -> list[Column]:
+    """The stored columns of a valid candidate object; ``ctx`` is its IP-free context."""
     def text(key: str) -> Column:
         return F.try_variant_get(obj.getItem(key), "$", "string")
 
-    ctx = strip_context_ip(obj.getItem("context"))
     payload = obj.getItem("payload")
     parts = utc_parts(ms)
     return [
@@ -189,9 +204,8 @@ def envelope_row(obj: Column, ms: Column) -> list[Column]:
     ]
 
 
-def stored_event_json(obj: Column, ms: Column) -> Column:
+def stored_event_json(obj: Column, ms: Column, ctx: Column) -> Column:
     """The whole event as JSON text, as it is handed to storage."""
-    ctx = strip_context_ip(obj.getItem("context"))
     payload = obj.getItem("payload")
     base = F.map_filter(obj, lambda k, _: ~k.isin("ip", "timestamp", "payload", "context"))
     extra = F.map_concat(
@@ -207,42 +221,49 @@ def stored_event_json(obj: Column, ms: Column) -> Column:
 
 def unpack_requests(req: DataFrame) -> DataFrame:
     """One row per submitted element of each request body, with its 0-based position."""
-    v = parse_json(request_text(F.col("body"), F.col("is_base64")))
-    return (req.select("request_id", "received_at", F.posexplode(elements(v)).alias("position", "e"))
+    return (parsed_requests(req)
+            .select("request_id", "received_at", F.posexplode(elements(F.col("v"))).alias("position", "e"))
             .select("request_id", F.col("position").cast("int").alias("position"), "received_at",
                     F.to_json("e").alias("element")))
 
 
 def request_outcomes(req: DataFrame) -> DataFrame:
     """HTTP outcome of each request: 400 for unusable bodies, else 200 with the event count."""
-    v = parse_json(request_text(F.col("body"), F.col("is_base64")))
-    n = F.size(elements(v))
+    parsed = parsed_requests(req).withColumn("n", F.size(elements(F.col("v"))))
+    v, n = F.col("v"), F.col("n")
     status = F.when(v.isNull(), 400).when(n == 0, 400).otherwise(200)
     error = F.when(v.isNull(), "Invalid JSON").when(n == 0, "Empty event list")
-    return req.select(
+    return parsed.select(
         "request_id", status.cast("int").alias("status"),
         F.when(status == 200, n.cast("bigint")).alias("count"),
         F.lit(0).cast("bigint").alias("failed"), error.alias("error"))
 
 
+def parsed_requests(req: DataFrame) -> DataFrame:
+    """Requests with their body parsed once into a VARIANT column ``v``."""
+    text = req.withColumn("_text", request_text(F.col("body"), F.col("is_base64")))
+    return text.withColumn("v", parse_json(F.col("_text"))).drop("_text")
+
+
 def request_candidates(req: DataFrame) -> DataFrame:
     """Each submitted element with its validation columns (one pass over the bodies)."""
-    v = parse_json(request_text(F.col("body"), F.col("is_base64")))
-    exploded = req.select("request_id", "received_at",
-                          F.posexplode(elements(v)).alias("position", "e"))
-    chk = check_candidate(F.col("e"))
-    return exploded.select(
-        "request_id", F.col("position").cast("int").alias("position"), "received_at", "e",
-        chk["obj"].alias("obj"), chk["ms"].alias("ms"), chk["reason"].alias("reason"))
+    exploded = (parsed_requests(req)
+                .select("request_id", "received_at", F.posexplode(elements(F.col("v"))).alias("position", "e"))
+                .withColumn("position", F.col("position").cast("int")))
+    return with_checks(exploded, "e")
 
 
 EVENT_OUTPUT = ["session_id", "user_id", "device_id", "timestamp", "app_version", "event_type",
                 "event_name", "payload", "context", "platform", "year", "month", "day", "hour"]
 
 
+def _with_clean_context(df: DataFrame) -> DataFrame:
+    return df.withColumn("_ctx", strip_context_ip(F.col("obj").getItem("context")))
+
+
 def accepted_events(cands: DataFrame, keys: list[str]) -> DataFrame:
-    return (cands.where(F.col("reason").isNull())
-            .select(*keys, *envelope_row(F.col("obj"), F.col("ms"))))
+    ok = _with_clean_context(cands.where(F.col("reason").isNull()))
+    return ok.select(*keys, *envelope_row(F.col("obj"), F.col("ms"), F.col("_ctx")))
 
 
 def rejected_candidates(cands: DataFrame, keys: list[str], original: Column,
@@ -261,14 +282,18 @@ def ingest_requests(req: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 # -- delivery-record level -----------------------------------------------------------
 
+def parsed_records(rec: DataFrame, data_col: str = "data") -> DataFrame:
+    """Records with ``text`` (decoded line, null when undecodable) and its VARIANT ``e``."""
+    decoded = rec.withColumn("text", decode_base64_text(F.col(data_col)))
+    return decoded.withColumn("e", parse_json(F.col("text")))
+
+
 def record_candidates(rec: DataFrame, data_col: str = "data") -> DataFrame:
-    text = decode_base64_text(F.col(data_col))
-    v = parse_json(text)
-    chk = check_candidate(v)
-    reason = F.when(text.isNull(), "bad_encoding").otherwise(chk["reason"])
-    missing = F.when(reason == "missing_keys", chk["missing"]).otherwise(F.array().cast("array<string>"))
-    return rec.select("*", v.alias("e"), chk["obj"].alias("obj"), chk["ms"].alias("ms"),
-                      reason.alias("reason"), missing.alias("missing"))
+    c = with_checks(parsed_records(rec, data_col), "e")
+    reason = F.when(F.col("text").isNull(), "bad_encoding").otherwise(F.col("reason"))
+    missing = F.when(reason == "missing_keys", F.col("missing")).otherwise(
+        F.array().cast("array<string>"))
+    return c.withColumn("missing", missing).withColumn("reason", reason)
 
 
 def validate_records(rec: DataFrame) -> DataFrame:
@@ -277,20 +302,23 @@ def validate_records(rec: DataFrame) -> DataFrame:
     return c.select("record_id", F.col("reason").isNull().alias("valid"), "reason", "missing")
 
 
+def _record_objects(rec: DataFrame) -> DataFrame:
+    """``record_id`` and the decoded JSON object ``obj`` (null when not an object)."""
+    return parsed_records(rec).select("record_id", as_object(F.col("e")).alias("obj"))
+
+
 def partition_keys(rec: DataFrame) -> DataFrame:
     """UTC event time and zero-padded partition values from each record's timestamp."""
-    obj = as_object(parse_json(decode_base64_text(F.col("data"))))
-    r = rec.select("record_id", obj.alias("obj")).where(F.map_contains_key("obj", "timestamp"))
-    ms = timestamp_ms(F.col("obj").getItem("timestamp"))
-    parts = utc_parts(ms)
-    return r.select("record_id", ms.alias("event_ms"), *[parts[k].alias(k) for k in
-                                                         ("year", "month", "day", "hour")])
+    r = (_record_objects(rec).where(F.map_contains_key("obj", "timestamp"))
+         .withColumn("event_ms", timestamp_ms(F.col("obj").getItem("timestamp"))))
+    parts = utc_parts(F.col("event_ms"))
+    return r.select("record_id", "event_ms", *[parts[k].alias(k) for k in
+                                               ("year", "month", "day", "hour")])
 
 
 def strip_ip(rec: DataFrame) -> DataFrame:
     """Each decoded event object without root and context ``ip``; ``had_ip`` flags removals."""
-    obj = as_object(parse_json(decode_base64_text(F.col("data"))))
-    r = rec.select("record_id", obj.alias("obj")).where(F.col("obj").isNotNull())
+    r = _record_objects(rec).where(F.col("obj").isNotNull())
     o = F.col("obj")
     ctx = o.getItem("context")
     new_obj = F.map_filter(o, lambda k, _: k != "ip")
@@ -304,8 +332,7 @@ def strip_ip(rec: DataFrame) -> DataFrame:
 
 def serialize_nested(rec: DataFrame) -> DataFrame:
     """payload and context of each decoded object as stored JSON text."""
-    obj = as_object(parse_json(decode_base64_text(F.col("data"))))
-    r = rec.select("record_id", obj.alias("obj")).where(F.col("obj").isNotNull())
+    r = _record_objects(rec).where(F.col("obj").isNotNull())
     out = [F.col("record_id")]
     for key in ("payload", "context"):
         val = F.col("obj").getItem(key)
@@ -318,14 +345,14 @@ def serialize_nested(rec: DataFrame) -> DataFrame:
 
 def transform_records(rec: DataFrame) -> DataFrame:
     """Ok or ProcessingFailed per delivery record, with the stored event and its partition."""
-    c = record_candidates(rec)
+    c = _with_clean_context(record_candidates(rec))
     ok = F.col("reason").isNull()
     parts = utc_parts(F.col("ms"))
     platform = F.try_variant_get(F.col("obj").getItem("platform"), "$", "string")
     return c.select(
         "record_id",
         F.when(ok, "Ok").otherwise("ProcessingFailed").alias("result"),
-        F.when(ok, stored_event_json(F.col("obj"), F.col("ms"))).alias("event"),
+        F.when(ok, stored_event_json(F.col("obj"), F.col("ms"), F.col("_ctx"))).alias("event"),
         F.when(~ok, F.col("data")).alias("raw"),
         F.when(ok, platform).alias("platform"),
         *[F.when(ok, parts[k]).alias(k) for k in ("year", "month", "day", "hour")])
@@ -334,7 +361,7 @@ def transform_records(rec: DataFrame) -> DataFrame:
 def record_events(rec: DataFrame, keys: list[str], data_col: str = "data") -> tuple[DataFrame, DataFrame]:
     """Stored event rows and failed records of delivery-shaped input."""
     c = record_candidates(rec, data_col)
-    good = c.where(F.col("reason").isNull()).select(*keys, *envelope_row(F.col("obj"), F.col("ms")))
+    good = accepted_events(c, keys)
     bad = c.where(F.col("reason").isNotNull()).select(*keys, F.col(data_col).alias("raw"), "reason")
     return good, bad
 
