@@ -45,7 +45,9 @@ def live_metrics(events: DataFrame, watermark: str = "2 hours", window: str = "1
 
 
 def _write_updates(batch: DataFrame, batch_id: int, sink_path: str) -> None:
-    (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(1)
+    # One small file per batch; repartition (not coalesce) keeps the stateful
+    # aggregation above it running on all of its partitions.
+    (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).repartition(1)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(sink_path))
 
