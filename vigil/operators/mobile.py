@@ -53,31 +53,51 @@ def mobile_os_versions(ev: DataFrame, k: int = 10) -> DataFrame:
                        F.asc_nulls_last("os_version")], k)
 
 
-def screen_transitions(ev: DataFrame) -> DataFrame:
-    """Previous screen and milliseconds since it opened, for each app screen event.
-
-    Resent batches store identical rows; those count once. The window is
-    partitioned by session, whose size is bounded by one app session's
-    screen events.
-    """
+def screen_events(ev: DataFrame) -> DataFrame:
+    """App navigation events with a screen name, identical resent rows counted once."""
     p = J.payload("payload")
     c = J.context("context")
     screen = F.coalesce(p.getField("screen_name"), c.getField("screen_name"))
-    nav = (mobile_only(ev)
-           .where((F.col("event_type") == "navigation") & F.col("session_id").isNotNull()
-                  & F.col("timestamp").isNotNull())
-           .select("session_id", "platform", "timestamp", screen.alias("screen_name"),
-                   "user_id", "device_id", "app_version", "event_name", "payload", "context",
-                   "year", "month", "day", "hour")
-           .where(F.col("screen_name").isNotNull())
-           .dropDuplicates()
-           .select("session_id", "platform", "timestamp", "screen_name"))
-    w = Window.partitionBy("session_id").orderBy("timestamp", "screen_name")
-    prev_screen = F.lag("screen_name").over(w)
-    prev_ts = F.lag("timestamp").over(w)
-    first = F.row_number().over(w) == 1
-    return nav.select(
-        "session_id", "platform", "timestamp", "screen_name",
-        prev_screen.alias("previous_screen"),
-        (F.col("timestamp") - prev_ts).alias("ms_since"),
-        F.when(first, "screen_view").otherwise("screen_transition").alias("kind"))
+    return (mobile_only(ev)
+            .where((F.col("event_type") == "navigation") & F.col("session_id").isNotNull()
+                   & F.col("timestamp").isNotNull())
+            .dropDuplicates()
+            .select("session_id", "platform", "timestamp", screen.alias("screen_name"))
+            .where(F.col("screen_name").isNotNull()))
+
+
+def screen_transitions(ev: DataFrame, block_ms: int = 600_000) -> DataFrame:
+    """Previous screen and milliseconds since it opened, for each app screen event.
+
+    Events are ordered by (timestamp, screen_name) within a session. The
+    predecessor is found inside fixed time blocks of one session first, so
+    no task ever sorts a whole session; the first event of a block takes
+    the last event of the session's previous non-empty block, found from
+    one summary row per block. The first event of a session is its
+    ``screen_view``; later ones are ``screen_transition``.
+    """
+    nav = screen_events(ev).withColumn("block", F.floor(F.col("timestamp") / F.lit(block_ms)))
+    w = Window.partitionBy("session_id", "block").orderBy("timestamp", "screen_name")
+    inner = nav.select(
+        "*", F.lag("screen_name").over(w).alias("_prev_screen"),
+        F.lag("timestamp").over(w).alias("_prev_ts"),
+        (F.row_number().over(w) == 1).alias("_first_in_block"))
+    last = nav.groupBy("session_id", "block").agg(
+        F.max(F.struct("timestamp", "screen_name")).alias("last"))
+    wb = Window.partitionBy("session_id").orderBy("block")
+    prev = last.select("session_id", "block", F.lag("last").over(wb).alias("prev_last"))
+    columns = ["session_id", "platform", "timestamp", "screen_name", "previous_screen",
+               "ms_since", "kind"]
+    firsts = (inner.where(F.col("_first_in_block"))
+              .join(prev, ["session_id", "block"], "left")
+              .select("session_id", "platform", "timestamp", "screen_name",
+                      F.col("prev_last.screen_name").alias("previous_screen"),
+                      (F.col("timestamp") - F.col("prev_last.timestamp")).alias("ms_since"),
+                      F.when(F.col("prev_last").isNull(), "screen_view")
+                      .otherwise("screen_transition").alias("kind")))
+    rest = (inner.where(~F.col("_first_in_block"))
+            .select("session_id", "platform", "timestamp", "screen_name",
+                    F.col("_prev_screen").alias("previous_screen"),
+                    (F.col("timestamp") - F.col("_prev_ts")).alias("ms_since"),
+                    F.lit("screen_transition").alias("kind")))
+    return firsts.unionByName(rest).select(*columns)
