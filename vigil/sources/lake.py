@@ -125,6 +125,77 @@ def describe_events(spark: SparkSession, ev: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+# -- rollups and state --------------------------------------------------------------
+
+def write_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
+    """Overwrite only the partitions present in ``df`` (dynamic partition overwrite).
+
+    Rerunning a job for the same input replaces exactly the partitions it
+    wrote before and leaves every other partition alone.
+    """
+    (df.repartition(*partition_cols).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).format(fmt).save(path))
+
+
+def write_hourly_rollup(rollup: DataFrame, path: str) -> None:
+    """The hourly rollup under ``metric=<name>/dt=<date>`` folders."""
+    write_partitions(rollup.withColumn("metric", F.col("metric_name")), path, ["metric", "dt"])
+
+
+def write_daily_summary(summary: DataFrame, path: str) -> None:
+    """The daily summary under ``dt=<date>`` folders."""
+    write_partitions(summary.withColumn("dt", F.col("date")), path, ["dt"])
+
+
+SNAPSHOT_PREFIX = "snapshot="
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+
+
+def current_snapshot(spark: SparkSession, base: str) -> str | None:
+    """The newest complete snapshot folder below ``base``, if any.
+
+    A snapshot is complete once Spark's commit has written its ``_SUCCESS``
+    marker, which happens after every data file is in place; readers never
+    see a half-written table.
+    """
+    fs, hbase, jvm = _fs(spark, base)
+    if not fs.exists(hbase):
+        return None
+    done = []
+    for status in fs.listStatus(hbase):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(SNAPSHOT_PREFIX):
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                done.append(name)
+    return f"{base.rstrip('/')}/{max(done)}" if done else None
+
+
+def replace_snapshot(spark: SparkSession, df: DataFrame, base: str, snapshot_id: str) -> str:
+    """Write ``df`` as snapshot ``snapshot_id``; it becomes current when its commit completes.
+
+    Snapshot ids must sort in time order (for example a zero-padded run
+    number or timestamp). Older snapshots are kept for the caller's
+    retention policy.
+    """
+    folder = f"{base.rstrip('/')}/{SNAPSHOT_PREFIX}{snapshot_id}"
+    df.write.mode("overwrite").parquet(folder)
+    return folder
+
+
+def read_snapshot(spark: SparkSession, base: str, schema=None) -> DataFrame | None:
+    folder = current_snapshot(spark, base)
+    if folder is None:
+        return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(folder)
+
+
 # -- dead letters -------------------------------------------------------------------
 
 def write_dead_letters(bad: DataFrame, path: str, time_col: str = "received_at",
