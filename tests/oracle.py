@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the same Parquet tables and compare results."""
+"""Run check SQL in DuckDB over the same Parquet tables and compare results."""
 
 import datetime as dt
 import math

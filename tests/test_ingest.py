@@ -182,3 +182,23 @@ def test_replay_dead_letters_matches_model(tables):
             row["record_id"] = rid
             expected[rid] = _norm_row(row)
     assert got == expected
+
+
+def test_ingest_quality_matches_model(tables):
+    req = tables["ingest_requests"]
+    got = {r.hour: r for r in ingest.ingest_quality(req).collect()}
+    expected = {}
+    for r in req.collect():
+        hour = r.received_at.replace(minute=0, second=0, microsecond=0)
+        e = expected.setdefault(hour, {"requests": 0, "bad_requests": 0, "accepted": 0, "bad_json": 0,
+                                       "missing_keys": 0, "bad_platform": 0, "bad_timestamp": 0})
+        e["requests"] += 1
+        els = M.request_elements(r.body, r.is_base64)
+        if not els:
+            e["bad_requests"] += 1
+        for el in els or []:
+            reason, _ = M.reason(el)
+            e["accepted" if reason is None else reason] += 1
+    assert set(got) == set(expected)
+    for hour, e in expected.items():
+        assert {k: got[hour][k] for k in e} == e

@@ -199,3 +199,11 @@ def test_dead_letters_by_kind_and_hour(spark, tmp_path):
 
 def test_request_schema_reads(spark, sf01):
     assert read_table(spark, sf01, "ingest_requests").schema == INGEST_REQUESTS_SCHEMA
+
+
+def test_adhoc_sql_over_registered_views(spark, sf01):
+    from vigil.sources.tables import register_views, run_sql
+    names = register_views(spark, sf01)
+    assert "rum_events" in names and "service_logs" in names
+    n = run_sql(spark, sf01, "SELECT count(*) AS n FROM rum_events WHERE platform = 'web'").first().n
+    assert n == read_events(spark, sf01).where(F.col("platform") == "web").count()

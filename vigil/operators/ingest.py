@@ -123,7 +123,7 @@ def with_checks(df: DataFrame, value_col: str) -> DataFrame:
     """Add ``obj``, ``ms``, ``missing`` and ``reason`` for the candidate VARIANT column.
 
     Each step is its own projection so that the parsed value is computed
-    once and then referenced, instead of being re-derived inside every check.
+    once and then reused, instead of being re-derived inside every check.
     """
     staged = df.withColumn("obj", as_object(F.col(value_col)))
     staged = staged.select(
@@ -142,7 +142,7 @@ def fence(df: DataFrame) -> DataFrame:
     """Stop later filters from being pushed into the projections below.
 
     Filters on ``reason`` would otherwise be rewritten in terms of the full
-    parse-and-check expressions and evaluate them again for every reference.
+    parse-and-check expressions and evaluate them again for every use.
     A one-element ``inline`` is a generator, which filters on its output
     cannot pass.
     """
@@ -387,3 +387,25 @@ def replay_dead_letters(dl: DataFrame) -> tuple[DataFrame, DataFrame]:
 def drop_retries(ev: DataFrame) -> DataFrame:
     """One row per distinct event row: resent batches stored whole rows more than once."""
     return ev.dropDuplicates()
+
+
+def ingest_quality(req: DataFrame) -> DataFrame:
+    """Per UTC hour of arrival: requests, unusable bodies, accepted and rejected events by reason.
+
+    A sudden rise of one rejection reason after a client release points at
+    the broken field; the counts come from the same checks that decide what
+    is stored.
+    """
+    hour = F.timestamp_millis(F.floor(F.unix_millis("received_at") / F.lit(3_600_000)).cast("bigint")
+                              * F.lit(3_600_000))
+    reqs = (request_outcomes(req).join(req.select("request_id", "received_at"), "request_id")
+            .groupBy(hour.alias("hour")).agg(
+                F.count(F.lit(1)).alias("requests"),
+                F.count_if(F.col("status") == 400).alias("bad_requests")))
+    cands = (request_candidates(req).groupBy(hour.alias("hour")).agg(
+        F.count_if(F.col("reason").isNull()).alias("accepted"),
+        *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS[1:]]))
+    out = reqs.join(cands, "hour", "left")
+    counts = ["accepted"] + REASONS[1:]
+    return out.select("hour", "requests", "bad_requests",
+                      *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in counts])

@@ -154,3 +154,17 @@ def rate_app_start(ev: DataFrame) -> DataFrame:
     rating = (F.when(F.col("value") < APP_START_GOOD_MS, "good")
               .when(F.col("value") >= poor_limit, "poor").otherwise("needs-improvement"))
     return v.withColumn("rating", rating)
+
+
+def rating_agreement(ev: DataFrame) -> DataFrame:
+    """Per platform and vital: samples, samples with a client rating, and the share agreeing.
+
+    Clients rate their own samples; a falling agreement share shows a client
+    whose rating limits drifted from the dashboard gauges.
+    """
+    rated = rate_vitals(ev)
+    return rated.groupBy("platform", F.col("event_name").alias("metric")).agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.count("reported").alias("rated"),
+        F.count_if(F.col("agrees")).alias("agreeing")).withColumn(
+        "agree_pct", F.when(F.col("rated") > 0, 100.0 * F.col("agreeing") / F.col("rated")))

@@ -130,6 +130,10 @@ def rate_app_start_table(spark, data_dir):
     return vitals.rate_app_start(read_events(spark, data_dir))
 
 
+def rating_agreement_report(spark, data_dir):
+    return vitals.rating_agreement(read_events(spark, data_dir))
+
+
 # -- errors ----------------------------------------------------------------
 
 def error_trend_report(spark, data_dir, as_of: Date = AS_OF, platform="all", page="all"):
@@ -215,7 +219,7 @@ def day_over_day_report(spark, data_dir, as_of: Date = AS_OF):
     return compare.day_over_day(_admin(spark, data_dir, as_of, "both"), as_of)
 
 
-# -- reference SQL (DuckDB) ------------------------------------------------------
+# -- check SQL (DuckDB) ----------------------------------------------------------
 # Independent statements of the panels above with their default parameters,
 # used by the tests. ``rum_events`` is the stored event table; a Seoul day D
 # runs from D-1 15:00 UTC to D 15:00 UTC.
@@ -435,3 +439,20 @@ SELECT metric, today, yesterday,
             ELSE 100.0 * (today - yesterday) / yesterday END AS change_pct
 FROM o
 """
+
+RATING_AGREEMENT_SQL = f"""
+WITH r AS (
+  SELECT platform, event_name AS metric, v,
+         replace(json_extract_string({_P}, '$.rating'), 'needs_improvement', 'needs-improvement') AS reported,
+         CASE WHEN v <= CASE event_name WHEN 'lcp' THEN 2500 WHEN 'cls' THEN 0.1 ELSE 200 END THEN 'good'
+              WHEN v <= CASE event_name WHEN 'lcp' THEN 4000 WHEN 'cls' THEN 0.25 ELSE 500 END
+                THEN 'needs-improvement'
+              ELSE 'poor' END AS computed
+  FROM (SELECT *, {_VALUE} AS v FROM rum_events
+        WHERE event_type = 'performance' AND event_name IN ('lcp', 'cls', 'inp'))
+  WHERE v IS NOT NULL)
+SELECT platform, metric, count(*) AS samples, count(reported) AS rated,
+       count_if(computed = reported) AS agreeing,
+       CASE WHEN count(reported) > 0 THEN 100.0 * count_if(computed = reported) / count(reported) END AS agree_pct
+FROM r GROUP BY 1, 2
+"""

@@ -61,6 +61,10 @@ def resource_events_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return resource_events(read_table(spark, data_dir, "resource_timings"))
 
 
+def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ingest_quality(read_table(spark, data_dir, "ingest_requests"))
+
+
 def drop_retries_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.drop_retries(read_events(spark, data_dir))
 
@@ -71,7 +75,7 @@ def rate_limit_offenders_table(spark: SparkSession, data_dir: str,
     return rate_limit_offenders(read_table(spark, data_dir, "ingest_requests"), limit)
 
 
-# -- reference SQL (DuckDB) ------------------------------------------------------
+# -- check SQL (DuckDB) ----------------------------------------------------------
 
 CLASSIFY_USER_AGENT_SQL = """
 SELECT request_id,

@@ -43,7 +43,7 @@ def select_raw_session(spark: SparkSession, data_dir: str, session_id: str | Non
     return out.limit(limit) if limit is not None else out
 
 
-# -- reference SQL (DuckDB) ------------------------------------------------------
+# -- check SQL (DuckDB) ----------------------------------------------------------
 
 DEAD_LETTER_SUMMARY_SQL = """
 SELECT date_trunc('hour', delivered_at) AS delivery_hour, error_kind, count(*) AS records,

@@ -30,7 +30,7 @@ def top_n_per_day_report(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     return rollups.top_n_per_day(read_events(spark, data_dir), k)
 
 
-# -- reference SQL (DuckDB) ------------------------------------------------------
+# -- check SQL (DuckDB) ----------------------------------------------------------
 
 NEW_VS_RETURNING_SQL = """
 WITH e AS (SELECT user_id, CAST(make_timestamp(timestamp * 1000) AS DATE) AS day

@@ -246,7 +246,7 @@ def register_partitions(spark: SparkSession, table: str, partitions: DataFrame,
                         location_root: str | None = None, batch: int = 500) -> int:
     """Add the found partitions to a catalog table; existing ones are left alone.
 
-    Only the partition values travel to the driver (one row per hour and
+    Only the partition values travel to the Spark driver (one row per hour and
     platform), in batches of ``batch`` partitions per statement.
     """
     values = partitions.select(*PARTITION_COLUMNS).distinct().toLocalIterator()

@@ -28,3 +28,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored event fact table ``rum_events``."""
     return read_table(spark, data_dir, "rum_events")
+
+
+def register_views(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> list[str]:
+    """Register the monitoring tables of ``data_dir`` as temporary views.
+
+    Ad-hoc questions then run as ``spark.sql(...)`` over ``rum_events``,
+    ``ingest_requests`` and the other tables, planned by Catalyst like any
+    other job. Tables missing from the folder are skipped.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    done = []
+    for name in names or list(TABLE_SCHEMAS):
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        if path.getFileSystem(conf).exists(path):
+            read_table(spark, data_dir, name).createOrReplaceTempView(name)
+            done.append(name)
+    return done
+
+
+def run_sql(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
+    """Run one ad-hoc Spark SQL statement over the registered monitoring tables."""
+    register_views(spark, data_dir)
+    return spark.sql(sql)
