@@ -16,18 +16,34 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give an under-split scan at least ``min_partitions`` tasks.
+
+    A small table stored as one row group is read by a single task, and
+    everything up to the first shuffle (JSON parsing, partial aggregation)
+    would run on one core. Large tables already arrive in many splits and
+    pass through unchanged. Filters and column pruning are pushed below the
+    round-robin repartition, so only the surviving rows and columns move.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_small: bool = True) -> DataFrame:
     """Read one monitoring table of ``data_dir`` under its declared schema."""
     schema = TABLE_SCHEMAS.get(name)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    return spread(df) if spread_small else df
 
 
-def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_events(spark: SparkSession, data_dir: str, spread_small: bool = True) -> DataFrame:
     """The stored event fact table ``rum_events``."""
-    return read_table(spark, data_dir, "rum_events")
+    return read_table(spark, data_dir, "rum_events", spread_small)
 
 
 def register_views(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> list[str]:
