@@ -39,23 +39,15 @@ RAW_KEY = (r"^raw/platform=([^/]+)/year=(\d{4})/month=(\d{2})/day=(\d{2})/hour=(
 
 # -- event folders -----------------------------------------------------------------
 
-def _spread(columns: list[str], files_per_partition: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(files_per_partition))
-
-
-def write_events(ev: DataFrame, path: str, mode: str = "append",
-                 files_per_partition: int = 1) -> None:
+def write_events(ev: DataFrame, path: str, mode: str = "append") -> None:
     """Write events as Snappy Parquet partitioned by platform/year/month/day/hour.
 
-    One shuffle groups rows by partition value; ``files_per_partition``
-    spreads a busy hour over several writer tasks (and files).
+    A ``REBALANCE`` on the partition columns groups rows of one hour and
+    platform together; adaptive execution then splits a busy hour into
+    several similar-sized writer tasks and merges quiet hours, so files stay
+    near the advisory partition size whatever the traffic mix.
     """
-    keyed = ev.select(*DATA_COLUMNS, *PARTITION_COLUMNS)
-    if files_per_partition > 1:
-        keyed = keyed.repartition(*[F.col(c) for c in PARTITION_COLUMNS],
-                                  _spread(["session_id", "timestamp"], files_per_partition))
-    else:
-        keyed = keyed.repartition(*PARTITION_COLUMNS)
+    keyed = ev.select(*DATA_COLUMNS, *PARTITION_COLUMNS).hint("rebalance", *PARTITION_COLUMNS)
     (keyed.write.mode(mode).option("compression", "snappy")
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
@@ -133,7 +125,7 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: s
     Rerunning a job for the same input replaces exactly the partitions it
     wrote before and leaves every other partition alone.
     """
-    (df.repartition(*partition_cols).write.mode("overwrite")
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).format(fmt).save(path))
 
 
@@ -209,7 +201,7 @@ def write_dead_letters(bad: DataFrame, path: str, time_col: str = "received_at",
         F.date_format(d, "yyyy").alias("year"), F.date_format(d, "MM").alias("month"),
         F.date_format(d, "dd").alias("day"), F.lpad(hour.cast("string"), 2, "0").alias("hour"))
     keys = ["kind", "year", "month", "day", "hour"]
-    out.repartition(*keys).write.mode(mode).partitionBy(*keys).json(path)
+    out.hint("rebalance", *keys).write.mode(mode).partitionBy(*keys).json(path)
 
 
 def dead_letter_summary(dl: DataFrame) -> DataFrame:

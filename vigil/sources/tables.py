@@ -25,10 +25,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     pass through unchanged. Filters and column pruning are pushed below the
     round-robin repartition, so only the surviving rows and columns move.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as planned.
         return df
-    return df.repartition(target)
+    return df if current >= target else df.repartition(target)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread_small: bool = True) -> DataFrame:

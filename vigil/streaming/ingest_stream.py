@@ -39,7 +39,7 @@ def write_ingest_batch(batch: DataFrame, batch_id: int, events_path: str, dead_p
     try:
         good, bad = ingest_requests(batch)
         (good.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .repartition(*PARTITION_COLUMNS)
+         .hint("rebalance", *PARTITION_COLUMNS)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*PARTITION_COLUMNS, "batch_id").parquet(events_path))
         (bad.withColumn("received_at", F.date_format("received_at", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"))
