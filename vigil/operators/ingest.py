@@ -27,7 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.time import MAX_EVENT_MS, MIN_EVENT_MS, utc_parts
-from vigil.schema import OPTIONAL_KEYS, REQUIRED_KEYS
+from vigil.schema import REQUIRED_KEYS
+from vigil.session import materialize
 
 # ISO-8601 date-time accepted for string timestamps: date, optional time
 # (hours, minutes, seconds, fraction) and an optional zone designator.
@@ -227,9 +228,10 @@ def unpack_requests(req: DataFrame) -> DataFrame:
                     F.to_json("e").alias("element")))
 
 
-def request_outcomes(req: DataFrame) -> DataFrame:
+def request_outcomes(req: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """HTTP outcome of each request: 400 for unusable bodies, else 200 with the event count."""
-    parsed = parsed_requests(req).withColumn("n", F.size(elements(F.col("v"))))
+    parsed = (parsed_requests(req) if parsed is None else parsed).withColumn(
+        "n", F.size(elements(F.col("v"))))
     v, n = F.col("v"), F.col("n")
     status = F.when(v.isNull(), 400).when(n == 0, 400).otherwise(200)
     error = F.when(v.isNull(), "Invalid JSON").when(n == 0, "Empty event list")
@@ -245,9 +247,10 @@ def parsed_requests(req: DataFrame) -> DataFrame:
     return text.withColumn("v", parse_json(F.col("_text"))).drop("_text")
 
 
-def request_candidates(req: DataFrame) -> DataFrame:
+def request_candidates(req: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Each submitted element with its validation columns (one pass over the bodies)."""
-    exploded = (parsed_requests(req)
+    source = parsed_requests(req) if parsed is None else parsed
+    exploded = (source
                 .select("request_id", "received_at", F.posexplode(elements(F.col("v"))).alias("position", "e"))
                 .withColumn("position", F.col("position").cast("int")))
     return with_checks(exploded, "e")
@@ -398,11 +401,13 @@ def ingest_quality(req: DataFrame) -> DataFrame:
     """
     hour = F.timestamp_millis(F.floor(F.unix_millis("received_at") / F.lit(3_600_000)).cast("bigint")
                               * F.lit(3_600_000))
-    reqs = (request_outcomes(req).join(req.select("request_id", "received_at"), "request_id")
+    # Bodies are parsed once and shared by the request and event counts.
+    parsed = materialize(parsed_requests(req))
+    reqs = (request_outcomes(req, parsed).join(parsed.select("request_id", "received_at"), "request_id")
             .groupBy(hour.alias("hour")).agg(
                 F.count(F.lit(1)).alias("requests"),
                 F.count_if(F.col("status") == 400).alias("bad_requests")))
-    cands = (request_candidates(req).groupBy(hour.alias("hour")).agg(
+    cands = (request_candidates(req, parsed).groupBy(hour.alias("hour")).agg(
         F.count_if(F.col("reason").isNull()).alias("accepted"),
         *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS[1:]]))
     out = reqs.join(cands, "hour", "left")

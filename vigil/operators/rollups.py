@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vigil.functions import json as J
 from vigil.functions.time import MS_PER_HOUR, floor_ms, utc_date
 from vigil.operators.topk import top_k_per_group
+from vigil.session import materialize
 
 ACCURACY = 10000
 
@@ -69,7 +70,8 @@ def daily_summary(ev: DataFrame, state: DataFrame | None = None, k: int = 10) ->
     """Per UTC date and platform: audience, sessions, session length, new and returning
     users, top pages, top errors and the OS mix of sessions."""
     c = J.context("context")
-    e = (_with_ts(ev).select(
+    # Every branch below reads this projection; it is parsed once.
+    e = materialize(_with_ts(ev).select(
         F.date_format(utc_date(F.col("timestamp")), "yyyy-MM-dd").alias("date"), "platform",
         "session_id", "user_id", "timestamp", "event_type",
         c.getField("url").alias("url"), c.getField("device").getField("os").alias("os"),
@@ -81,7 +83,7 @@ def daily_summary(ev: DataFrame, state: DataFrame | None = None, k: int = 10) ->
                    .groupBy(*keys, "session_id")
                    .agg(((F.max("timestamp") - F.min("timestamp")) / 1000.0).alias("len"))
                    .groupBy(*keys).agg(F.avg("len").alias("avg_session_duration_sec")))
-    firsts = first_seen_days(ev, state).select(
+    firsts = first_seen_days(e, state).select(
         "user_id", F.date_format("first_day", "yyyy-MM-dd").alias("first_date"))
     users = e.where(F.col("user_id").isNotNull()).select(*keys, "user_id").distinct()
     new = (users.join(firsts, "user_id", "left")

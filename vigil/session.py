@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "vigil",
@@ -52,3 +52,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/vigil-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Jobs that feed one projected input into several aggregations use this so
+    the source is scanned and parsed once instead of once per branch. Without
+    a configured checkpoint folder the frame is returned unchanged and each
+    branch recomputes it.
+    """
+    if not has_checkpoint_dir(df.sparkSession):
+        return df
+    return df.checkpoint(eager=True)
