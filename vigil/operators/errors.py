@@ -31,29 +31,35 @@ def error_trend(ev: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total"))
 
 
-def error_impact(ev: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` error kinds with most rows, with distinct sessions and users."""
+def error_impact(ev: DataFrame, k: int | None = 10) -> DataFrame:
+    """The ``k`` error kinds with most rows, with distinct sessions and users.
+
+    ``k=None`` returns every kind (the per-kind count panel has no limit).
+    """
     agg = errors_only(ev).groupBy(F.col("event_name").alias("type")).agg(
         F.count(F.lit(1)).alias("total"),
         F.count_distinct("session_id").alias("sessions"),
         F.count_distinct("user_id").alias("users"))
-    return top_k(agg, [F.desc("total"), F.asc("type")], k)
+    return agg if k is None else top_k(agg, [F.desc("total"), F.asc("type")], k)
+
 
+def top_errors(ev: DataFrame, k: int = 20, by_source: bool = True) -> DataFrame:
+    """The ``k`` most frequent (message, kind, file) errors with reach and first/last sighting.
 
-def top_errors(ev: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most frequent (message, kind, file) errors with reach and first/last sighting."""
+    ``by_source=False`` gives the short form grouped by message and kind only.
+    """
     p = J.payload("payload")
     e = errors_only(ev).select(
         p.getField("message").alias("error_message"), F.col("event_name").alias("type"),
         p.getField("filename").alias("source"), "session_id", "user_id", "timestamp")
-    agg = e.groupBy("error_message", "type", "source").agg(
+    keys = ["error_message", "type", "source"] if by_source else ["error_message", "type"]
+    agg = e.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("occurrences"),
         F.count_distinct("session_id").alias("sessions"),
         F.count_distinct("user_id").alias("users"),
         ms_to_timestamp(F.min("timestamp")).alias("first_seen"),
         ms_to_timestamp(F.max("timestamp")).alias("last_seen"))
-    order = [F.desc("occurrences"), F.asc_nulls_last("error_message"),
-             F.asc_nulls_last("type"), F.asc_nulls_last("source")]
+    order = [F.desc("occurrences")] + [F.asc_nulls_last(c) for c in keys]
     return top_k(agg, order, k)
 
 

@@ -76,6 +76,17 @@ def events_by(ev: DataFrame, column: str) -> DataFrame:
     return ev.groupBy(column).agg(F.count(F.lit(1)).alias("count"))
 
 
+def event_breakdown(ev: DataFrame, dim: str, k: int = 10) -> DataFrame:
+    """Events by ``type``, ``platform`` (all values) or ``browser`` (top ``k`` named browsers)."""
+    if dim == "type":
+        return events_by(ev, "event_type")
+    if dim == "platform":
+        return events_by(ev, "platform")
+    if dim == "browser":
+        return top_browsers(ev, k)
+    raise ValueError(f"unknown dimension {dim!r}")
+
+
 def top_browsers(ev: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` browsers (name and version) with most events."""
     browser = J.context("context").getField("device").getField("browser")

@@ -79,12 +79,18 @@ def rating_distribution(ev: DataFrame) -> DataFrame:
         F.count_if(F.col("rating") == "poor").alias("poor"))
 
 
-def lcp_trend(ev: DataFrame) -> DataFrame:
-    """Hourly (UTC) p75 of LCP, unrounded."""
-    v = (ev.where(F.col("event_name") == "lcp")
+def vital_trend(ev: DataFrame, metric: str = "lcp", pct: float = 0.75) -> DataFrame:
+    """Hourly (UTC) percentile of one performance metric, unrounded."""
+    v = (ev.where(F.col("event_name") == metric)
          .select(hour_start(F.col("timestamp")).alias("time"), payload_value().alias("value"))
          .where(F.col("value").isNotNull()))
-    return v.groupBy("time").agg(_p(F.col("value"), 0.75).alias("lcp_p75"))
+    name = f"{metric}_p{int(round(pct * 100))}"
+    return v.groupBy("time").agg(_p(F.col("value"), pct).alias(name))
+
+
+def lcp_trend(ev: DataFrame) -> DataFrame:
+    """Hourly (UTC) p75 of LCP, unrounded."""
+    return vital_trend(ev, "lcp", 0.75)
 
 
 def vitals_by_page(ev: DataFrame, k: int = 20) -> DataFrame:

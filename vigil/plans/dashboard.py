@@ -456,3 +456,20 @@ SELECT platform, metric, count(*) AS samples, count(reported) AS rated,
        CASE WHEN count(reported) > 0 THEN 100.0 * count_if(computed = reported) / count(reported) END AS agree_pct
 FROM r GROUP BY 1, 2
 """
+
+SESSION_BREAKDOWN_SQL = f"""
+WITH e AS (
+  SELECT session_id, platform, app_version,
+         json_extract_string({_C}, '$.device.browser') AS browser,
+         json_extract_string({_C}, '$.device.os') AS os
+  FROM rum_events WHERE {_BOTH}),
+d AS (
+  SELECT 'platform' AS dimension, platform AS value, count(DISTINCT session_id) AS sessions FROM e GROUP BY 2
+  UNION ALL SELECT 'browser', browser, count(DISTINCT session_id) FROM e GROUP BY 2
+  UNION ALL SELECT 'os', os, count(DISTINCT session_id) FROM e GROUP BY 2
+  UNION ALL SELECT 'app_version', app_version, count(DISTINCT session_id) FROM e
+            WHERE app_version IS NOT NULL GROUP BY 2)
+SELECT dimension, value, sessions FROM (
+  SELECT *, row_number() OVER (PARTITION BY dimension ORDER BY sessions DESC, value NULLS LAST) AS r FROM d)
+WHERE dimension = 'platform' OR r <= 10
+"""
