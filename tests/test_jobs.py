@@ -207,3 +207,15 @@ def test_adhoc_sql_over_registered_views(spark, sf01):
     assert "rum_events" in names and "service_logs" in names
     n = run_sql(spark, sf01, "SELECT count(*) AS n FROM rum_events WHERE platform = 'web'").first().n
     assert n == read_events(spark, sf01).where(F.col("platform") == "web").count()
+
+
+def test_spread_splits_small_scans_by_size(spark, sf01):
+    from vigil.sources.tables import MIN_SPLIT_BYTES, spread
+    raw = read_table(spark, sf01, "rum_events", spread_small=False)
+    size = int(str(raw._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    expected = min(spark.sparkContext.defaultParallelism, -(-size // MIN_SPLIT_BYTES))
+    assert raw.rdd.getNumPartitions() == 1 and expected > 1
+    assert spread(raw).rdd.getNumPartitions() == expected
+    many = raw.repartition(64)
+    assert spread(many).rdd.getNumPartitions() == 64
+    assert spread(raw, 2).rdd.getNumPartitions() == 2

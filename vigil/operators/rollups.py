@@ -151,14 +151,17 @@ def first_seen_upsert(state: DataFrame, ev: DataFrame) -> DataFrame:
 def top_n_per_day(ev: DataFrame, k: int = 10) -> DataFrame:
     """Per UTC day and platform, the ranked ``k`` top pages and top error messages."""
     c = J.context("context")
-    e = _with_ts(ev).select(utc_date(F.col("timestamp")).alias("date"), "platform", "event_type",
-                            c.getField("url").alias("url"),
-                            J.payload("payload").getField("message").alias("message"))
-    pages = e.where(F.col("url").isNotNull()).select("date", "platform", F.lit("page").alias("kind"),
-                                                     F.col("url").alias("value"))
-    errs = (e.where((F.col("event_type") == "error") & F.col("message").isNotNull())
-            .select("date", "platform", F.lit("error").alias("kind"), F.col("message").alias("value")))
-    counted = (pages.unionByName(errs).groupBy("date", "platform", "kind", "value")
+    message = J.payload("payload").getField("message")
+    # One pass: each event contributes its page and, for errors, its message.
+    values = F.filter(F.array(
+        F.struct(F.lit("page").alias("kind"), c.getField("url").alias("value")),
+        F.struct(F.lit("error").alias("kind"),
+                 F.when(F.col("event_type") == "error", message).alias("value"))),
+        lambda x: x["value"].isNotNull())
+    counted = (_with_ts(ev)
+               .select(utc_date(F.col("timestamp")).alias("date"), "platform",
+                       F.explode(values).alias("kv"))
+               .groupBy("date", "platform", F.col("kv.kind").alias("kind"), F.col("kv.value").alias("value"))
                .agg(F.count(F.lit(1)).alias("events")))
     ranked = top_k_per_group(counted, ["date", "platform", "kind"],
                              [F.desc("events"), F.asc("value")], k, salt_col="value")

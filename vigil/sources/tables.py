@@ -16,21 +16,30 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Smallest input slice worth its own task when a scan is spread.
+MIN_SPLIT_BYTES = 256 * 1024
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give an under-split scan at least ``min_partitions`` tasks.
+    """Give an under-split scan more tasks, about one per 256 KB of input.
 
     A small table stored as one row group is read by a single task, and
     everything up to the first shuffle (JSON parsing, partial aggregation)
-    would run on one core. Large tables already arrive in many splits and
-    pass through unchanged. Filters and column pruning are pushed below the
-    round-robin repartition, so only the surviving rows and columns move.
+    would run on one core. The target is the number of input slices of
+    ``MIN_SPLIT_BYTES``, capped at the default parallelism, so a modest
+    table on a large cluster is not scattered over thousands of tiny tasks.
+    Large tables already arrive in enough splits and pass through unchanged.
+    Filters and column pruning are pushed below the round-robin repartition,
+    so only the surviving rows and columns move.
     """
     try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        cap = min_partitions or df.sparkSession.sparkContext.defaultParallelism
         current = df.rdd.getNumPartitions()
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as planned.
+        # Sessions without RDD or plan access (Spark Connect) keep the scan as planned.
         return df
+    target = min(cap, max(1, -(-size // MIN_SPLIT_BYTES)))
     return df if current >= target else df.repartition(target)
 
 
