@@ -153,14 +153,14 @@ def top_n_per_day(ev: DataFrame, k: int = 10) -> DataFrame:
     c = J.context("context")
     message = J.payload("payload").getField("message")
     # One pass: each event contributes its page and, for errors, its message.
-    values = F.filter(F.array(
+    values = F.array(
         F.struct(F.lit("page").alias("kind"), c.getField("url").alias("value")),
         F.struct(F.lit("error").alias("kind"),
-                 F.when(F.col("event_type") == "error", message).alias("value"))),
-        lambda x: x["value"].isNotNull())
+                 F.when(F.col("event_type") == "error", message).alias("value")))
     counted = (_with_ts(ev)
                .select(utc_date(F.col("timestamp")).alias("date"), "platform",
                        F.explode(values).alias("kv"))
+               .where(F.col("kv.value").isNotNull())
                .groupBy("date", "platform", F.col("kv.kind").alias("kind"), F.col("kv.value").alias("value"))
                .agg(F.count(F.lit(1)).alias("events")))
     ranked = top_k_per_group(counted, ["date", "platform", "kind"],
