@@ -1,6 +1,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import ingest_model as M
 from vigil.operators import ingest
@@ -202,3 +203,21 @@ def test_ingest_quality_matches_model(tables):
     assert set(got) == set(expected)
     for hour, e in expected.items():
         assert {k: got[hour][k] for k in e} == e
+
+
+# Made-up timestamp spellings, several of them deliberately malformed.
+ODD_TIMESTAMPS = [
+    "2026-02-30T00:00:00Z", "2026-13-01T00:00:00Z", "9999-12-31T23:59:59Z", "0001-01-01T00:00:00+01:00",
+    "2026-04-01T25:00:00Z", "2026-04-01T09:00:00.123456789Z", "2026-04-01", "2026-04-01T09",
+    "2026-04-01T09:30", "2026-04-01 09:30:00+0900", "0001-01-01T00:00:00Z", "0000-06-01T00:00:00Z",
+    "9999-12-31T23:59:59.999-01:00", "2026-04-01T09:00:00,5Z", "2026-04-01T09:00:00+24:00", "abc", "",
+    "1775001600000", 1e300, -62135596800001, True, 1.5, -1.5, None, {"ms": 1}, [1],
+]
+
+
+def test_timestamp_spellings_match_model(spark):
+    docs = [(json.dumps({"timestamp": v}),) for v in ODD_TIMESTAMPS]
+    df = spark.createDataFrame(docs, "d string")
+    t = F.try_variant_get(ingest.parse_json(F.col("d")), "$.timestamp", "variant")
+    for r in df.select("d", ingest.timestamp_ms(t).alias("ms")).collect():
+        assert r.ms == M.ts_ms(json.loads(r.d)["timestamp"]), r.d

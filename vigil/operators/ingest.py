@@ -95,7 +95,10 @@ def _iso_ms(s: Column) -> Column:
     m = s.rlike(ISO_TIMESTAMP)
     year = F.substring(s, 1, 4)
     zoned = F.when(s.rlike(ISO_ZONE), s).otherwise(F.concat(s, F.lit("Z")))
-    normal = F.regexp_replace(zoned, ",", ".")
+    # Reduced precision (hours only, or hours and minutes) gets zero minutes and seconds.
+    padded = F.regexp_replace(zoned, r"^(\d{4}-\d{2}-\d{2}[T ]\d{2})(Z|[+-])", "$1:00:00$2")
+    padded = F.regexp_replace(padded, r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(Z|[+-])", "$1:00$2")
+    normal = F.regexp_replace(padded, ",", ".")
     # Years 0 and the edges of year 1 / 9999 shifted by an offset are out of range.
     edge = ((year == "0000")
             | ((year == "0001") & F.substring(s, 6, 5).startswith("01-01") & s.rlike(r"\+\d{2}(:?\d{2})?$"))
