@@ -133,3 +133,23 @@ def test_service_and_api_health(spark, sf01, size_ms, job):
             assert r.invocations == pytest.approx(total("AWS/Lambda", "Invocations"))
             assert r.blocked == pytest.approx(total("AWS/WAFV2", "BlockedRequests"))
             assert r.delivered_records == pytest.approx(total("AWS/Firehose", "DeliveryToS3.Records"))
+
+
+def test_function_health(spark, sf01):
+    m = _metrics(sf01)
+    m = m[m["namespace"] == "AWS/Lambda"].copy()
+    m["fn"] = [next((d["value"] for d in dims if d["name"] == "FunctionName"), None) for dims in m["dimensions"]]
+    m = m[m["fn"].notna()]
+    m["h"] = (m["ms"] // 3_600_000) * 3_600_000
+    rows = health.function_health_report(spark, sf01).collect()
+    got = {(int(round(pd.Timestamp(r.hour).tz_localize("UTC").timestamp() * 1000)), r.function_name): r
+           for r in rows}
+    assert len(got) == m.groupby(["h", "fn"]).ngroups
+    for (h, fn), g in m.groupby(["h", "fn"]):
+        r = got[(int(h), fn)]
+        inv = float(g[g["metric_name"] == "Invocations"]["value"].sum())
+        err = float(g[g["metric_name"] == "Errors"]["value"].sum())
+        assert r.invocations == pytest.approx(inv) and r.errors == pytest.approx(err)
+        assert r.error_pct == (pytest.approx(100 * err / inv) if inv > 0 else None)
+        dur = list(g[g["metric_name"] == "Duration"]["value"])
+        assert rank_ok(r.duration_p99, dur, 0.99)
