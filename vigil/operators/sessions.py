@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions import json as J
 from vigil.functions.time import ms_to_timestamp
-from vigil.operators.topk import top_k
+from vigil.operators.topk import top_k, top_k_per_group
 from vigil.schema import EVENT_COLUMNS
 
 GROUP_COLUMNS = ["session_id", "user_id", "platform", "browser", "os", "ver"]
@@ -33,11 +31,9 @@ def session_breakdown(ev: DataFrame, k: int = 10) -> DataFrame:
     counted = exploded.groupBy("dimension", "value").agg(
         F.count_distinct("session_id").alias("sessions"))
     platforms = counted.where(F.col("dimension") == "platform")
-    parts = [platforms] + [
-        top_k(counted.where(F.col("dimension") == d),
-              [F.desc("sessions"), F.asc_nulls_last("value")], k)
-        for d in ("browser", "os", "app_version")]
-    return reduce(DataFrame.unionByName, parts)
+    ranked = top_k_per_group(counted.where(F.col("dimension") != "platform"), ["dimension"],
+                             [F.desc("sessions"), F.asc_nulls_last("value")], k, salt_col="value")
+    return platforms.unionByName(ranked.drop("rank"))
 
 
 def session_explorer(ev: DataFrame, k: int = 30) -> DataFrame:
