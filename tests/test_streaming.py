@@ -46,7 +46,8 @@ def test_stream_dedup_drops_resent_rows(spark, tmp_path):
     row = ("s", "u", "d", 1775001600000, None, "action", "tap", '{"a": 1}', None, "ios",
            "2026", "04", "01", "00")
     other = row[:7] + ('{"a":1}',) + row[8:]  # same JSON, different text: kept apart
-    rows = [row, row, row, other]
+    untimed = row[:3] + (None,) + row[4:]
+    rows = [row, row, row, other, untimed]
     src = str(tmp_path / "in")
     spark.createDataFrame([dict(zip(EVENTS_SCHEMA.fieldNames(), r)) for r in rows], EVENTS_SCHEMA) \
         .coalesce(1).write.parquet(src)
@@ -55,5 +56,6 @@ def test_stream_dedup_drops_resent_rows(spark, tmp_path):
          .outputMode("append").trigger(availableNow=True).start())
     q.awaitTermination()
     out = spark.table("dedup_test")
-    assert out.count() == 2
+    assert out.count() == 3
     assert out.where(F.col("payload") == '{"a":1}').count() == 1
+    assert out.where(F.col("timestamp").isNull()).count() == 1

@@ -15,8 +15,14 @@ from vigil.schema import EVENT_COLUMNS
 
 
 def drop_retries_stream(events: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Streaming de-duplication of whole event rows within the watermark."""
-    e = (events.where(F.col("timestamp").isNotNull())
-         .withColumn("ts", F.timestamp_millis("timestamp"))
-         .withWatermark("ts", delay))
-    return e.dropDuplicatesWithinWatermark(EVENT_COLUMNS).drop("ts")
+    """Streaming de-duplication of whole event rows within the watermark.
+
+    Rows without a timestamp cannot be placed in event time, so no bounded
+    state can hold them; they pass through unchanged rather than being lost.
+    """
+    timed = (events.where(F.col("timestamp").isNotNull())
+             .withColumn("ts", F.timestamp_millis("timestamp"))
+             .withWatermark("ts", delay)
+             .dropDuplicatesWithinWatermark(EVENT_COLUMNS).drop("ts"))
+    untimed = events.where(F.col("timestamp").isNull())
+    return timed.unionByName(untimed)
