@@ -172,10 +172,14 @@ def replace_snapshot(spark: SparkSession, df: DataFrame, base: str, snapshot_id:
     """Write ``df`` as snapshot ``snapshot_id``; it becomes current when its commit completes.
 
     Snapshot ids must sort in time order (for example a zero-padded run
-    number or timestamp). Older snapshots are kept for the caller's
-    retention policy.
+    number or timestamp) and a completed id is never written again. Older
+    snapshots are kept for the caller's retention policy.
     """
     folder = f"{base.rstrip('/')}/{SNAPSHOT_PREFIX}{snapshot_id}"
+    fs, _, jvm = _fs(spark, folder)
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
+        raise ValueError(f"snapshot {snapshot_id!r} is already complete; use a new id")
+    # Only an unfinished attempt of this same snapshot can be replaced here.
     df.write.mode("overwrite").parquet(folder)
     return folder
 
@@ -191,8 +195,13 @@ def read_snapshot(spark: SparkSession, base: str, schema=None) -> DataFrame | No
 # -- dead letters -------------------------------------------------------------------
 
 def write_dead_letters(bad: DataFrame, path: str, time_col: str = "received_at",
-                       kind_col: str = "reason", mode: str = "append") -> None:
-    """Failed records as JSON lines under <kind>/year/month/day/hour of their delivery."""
+                       kind_col: str = "reason", run_id: str | None = None) -> None:
+    """Failed records as JSON lines under <kind>/year/month/day/hour of their delivery.
+
+    Without ``run_id`` the records are appended. With it they go under a
+    further ``run=<run_id>`` level written with dynamic partition overwrite,
+    so retrying a run replaces its own records and leaves other runs alone.
+    """
     ms = F.unix_millis(F.col(time_col))
     d = utc_date(ms)
     hour = F.floor(F.pmod(ms, F.lit(MS_PER_DAY)) / F.lit(MS_PER_HOUR)).cast("int")
@@ -201,7 +210,10 @@ def write_dead_letters(bad: DataFrame, path: str, time_col: str = "received_at",
         F.date_format(d, "yyyy").alias("year"), F.date_format(d, "MM").alias("month"),
         F.date_format(d, "dd").alias("day"), F.lpad(hour.cast("string"), 2, "0").alias("hour"))
     keys = ["kind", "year", "month", "day", "hour"]
-    out.hint("rebalance", *keys).write.mode(mode).partitionBy(*keys).json(path)
+    if run_id is None:
+        out.hint("rebalance", *keys).write.mode("append").partitionBy(*keys).json(path)
+    else:
+        write_partitions(out.withColumn("run", F.lit(run_id)), path, keys + ["run"], fmt="json")
 
 
 def dead_letter_summary(dl: DataFrame) -> DataFrame:
