@@ -262,12 +262,16 @@ def register_partitions(spark: SparkSession, table: str, partitions: DataFrame,
             spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(pending))
             pending.clear()
 
+    def literal(value: str) -> str:
+        # Partition values come from object keys; quote them as SQL string literals.
+        return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
     for row in values:
-        spec = ", ".join(f"{c}='{row[c]}'" for c in PARTITION_COLUMNS)
+        spec = ", ".join(f"{c}={literal(row[c])}" for c in PARTITION_COLUMNS)
         loc = ""
         if location_root is not None:
             sub = "/".join(f"{c}={row[c]}" for c in PARTITION_COLUMNS)
-            loc = f" LOCATION '{location_root.rstrip('/')}/{sub}'"
+            loc = f" LOCATION {literal(location_root.rstrip('/') + '/' + sub)}"
         pending.append(f"PARTITION ({spec}){loc}")
         added += 1
         if len(pending) >= batch:
