@@ -51,171 +51,187 @@ def scope_platform_page_report(spark: SparkSession, data_dir: str, platform: str
 
 # -- traffic ---------------------------------------------------------------
 
-def kpis_report(spark, data_dir, as_of: Date = AS_OF, platform="all", page="all"):
+def kpis_report(spark: SparkSession, data_dir: str, as_of: Date = AS_OF,
+                platform: str = "all", page: str = "all") -> DataFrame:
     return traffic.kpis(_admin(spark, data_dir, as_of, "today", platform, page))
 
 
-def error_rate_report(spark, data_dir, as_of: Date = AS_OF, platform="all", page="all"):
+def error_rate_report(spark: SparkSession, data_dir: str, as_of: Date = AS_OF,
+                      platform: str = "all", page: str = "all") -> DataFrame:
     return traffic.error_rate(_admin(spark, data_dir, as_of, "today", platform, page))
 
 
-def hourly_event_mix_report(spark, data_dir, as_of: Date = AS_OF, platform="all", page="all"):
+def hourly_event_mix_report(spark: SparkSession, data_dir: str, as_of: Date = AS_OF,
+                            platform: str = "all", page: str = "all") -> DataFrame:
     return traffic.hourly_event_mix(_admin(spark, data_dir, as_of, "both", platform, page))
 
 
-def hourly_audience_report(spark, data_dir, as_of: Date = AS_OF, platform="all", page="all"):
+def hourly_audience_report(spark: SparkSession, data_dir: str, as_of: Date = AS_OF,
+                           platform: str = "all", page: str = "all") -> DataFrame:
     return traffic.hourly_audience(_admin(spark, data_dir, as_of, "both", platform, page))
 
 
-def event_trend_report(spark, data_dir, d: Date = DAY):
+def event_trend_report(spark: SparkSession, data_dir: str, d: Date = DAY) -> DataFrame:
     return traffic.event_trend(_board(spark, data_dir, d))
 
 
-def events_by_type_report(spark, data_dir, d: Date = DAY):
+def events_by_type_report(spark: SparkSession, data_dir: str, d: Date = DAY) -> DataFrame:
     return traffic.events_by(_board(spark, data_dir, d), "event_type")
 
 
-def events_by_platform_report(spark, data_dir, d: Date = DAY):
+def events_by_platform_report(spark: SparkSession, data_dir: str, d: Date = DAY) -> DataFrame:
     return traffic.events_by(_board(spark, data_dir, d), "platform")
 
 
-def top_browsers_report(spark, data_dir, d: Date = DAY, k: int = 10):
+def top_browsers_report(spark: SparkSession, data_dir: str, d: Date = DAY, k: int = 10) -> DataFrame:
     return traffic.top_browsers(_board(spark, data_dir, d), k)
 
 
-def top_pages_report(spark, data_dir, d: Date = DAY, k: int = 20):
+def top_pages_report(spark: SparkSession, data_dir: str, d: Date = DAY, k: int = 20) -> DataFrame:
     return traffic.top_pages(_board(spark, data_dir, d), k)
 
 
-def dau_device_fallback_report(spark, data_dir):
+def dau_device_fallback_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.dau_device_fallback(read_events(spark, data_dir))
 
 
 # -- vitals ----------------------------------------------------------------
 
-def vitals_p75_report(spark, data_dir, as_of: Date = AS_OF, platform="all", page="all"):
+def vitals_p75_report(spark: SparkSession, data_dir: str, as_of: Date = AS_OF,
+                      platform: str = "all", page: str = "all") -> DataFrame:
     return vitals.vitals_p75(_admin(spark, data_dir, as_of, "both", platform, page))
 
 
-def vitals_p75_exact_report(spark, data_dir, as_of: Date = AS_OF):
+def vitals_p75_exact_report(spark: SparkSession, data_dir: str, as_of: Date = AS_OF) -> DataFrame:
     return vitals.vitals_p75_exact(_admin(spark, data_dir, as_of, "today"))
 
 
-def vitals_percentiles_report(spark, data_dir, as_of: Date = AS_OF, platform="all", page="all"):
+def vitals_percentiles_report(spark: SparkSession, data_dir: str, as_of: Date = AS_OF,
+                              platform: str = "all", page: str = "all") -> DataFrame:
     return vitals.vitals_percentiles(_admin(spark, data_dir, as_of, "both", platform, page))
 
 
-def rating_distribution_report(spark, data_dir, as_of: Date = AS_OF, platform="all", page="all"):
+def rating_distribution_report(spark: SparkSession, data_dir: str, as_of: Date = AS_OF,
+                               platform: str = "all", page: str = "all") -> DataFrame:
     return vitals.rating_distribution(_admin(spark, data_dir, as_of, "both", platform, page))
 
 
-def lcp_trend_report(spark, data_dir, d: Date = DAY):
+def lcp_trend_report(spark: SparkSession, data_dir: str, d: Date = DAY) -> DataFrame:
     return vitals.lcp_trend(_board(spark, data_dir, d))
 
 
-def vitals_by_page_report(spark, data_dir, d: Date = DAY, k: int = 20):
+def vitals_by_page_report(spark: SparkSession, data_dir: str, d: Date = DAY, k: int = 20) -> DataFrame:
     return vitals.vitals_by_page(_board(spark, data_dir, d), k)
 
 
-def page_performance_report(spark, data_dir, as_of: Date = AS_OF, platform="all", page="all",
-                            k: int = 20):
+def page_performance_report(spark: SparkSession, data_dir: str, as_of: Date = AS_OF,
+                            platform: str = "all", page: str = "all",
+                            k: int = 20) -> DataFrame:
     return vitals.page_performance(_admin(spark, data_dir, as_of, "both", platform, page), k)
 
 
-def rate_vitals_table(spark, data_dir):
+def rate_vitals_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return vitals.rate_vitals(read_events(spark, data_dir))
 
 
-def rate_app_start_table(spark, data_dir):
+def rate_app_start_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return vitals.rate_app_start(read_events(spark, data_dir))
 
 
-def rating_agreement_report(spark, data_dir):
+def rating_agreement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return vitals.rating_agreement(read_events(spark, data_dir))
 
 
 # -- errors ----------------------------------------------------------------
 
-def error_trend_report(spark, data_dir, as_of: Date = AS_OF, platform="all", page="all"):
+def error_trend_report(spark: SparkSession, data_dir: str, as_of: Date = AS_OF,
+                       platform: str = "all", page: str = "all") -> DataFrame:
     return errors.error_trend(_admin(spark, data_dir, as_of, "both", platform, page))
 
 
-def error_impact_report(spark, data_dir, as_of: Date = AS_OF, platform="all", page="all", k=10):
+def error_impact_report(spark: SparkSession, data_dir: str, as_of: Date = AS_OF,
+                        platform: str = "all", page: str = "all", k: int = 10) -> DataFrame:
     return errors.error_impact(_admin(spark, data_dir, as_of, "both", platform, page), k)
 
 
-def top_errors_report(spark, data_dir, as_of: Date = AS_OF, platform="all", page="all", k=20):
+def top_errors_report(spark: SparkSession, data_dir: str, as_of: Date = AS_OF,
+                      platform: str = "all", page: str = "all", k: int = 20) -> DataFrame:
     return errors.top_errors(_admin(spark, data_dir, as_of, "both", platform, page), k)
 
 
-def recent_errors_report(spark, data_dir, d: Date = DAY, k: int = 20):
+def recent_errors_report(spark: SparkSession, data_dir: str, d: Date = DAY, k: int = 20) -> DataFrame:
     return errors.recent_errors(_board(spark, data_dir, d), k)
 
 
-def clean_errors_table(spark, data_dir):
+def clean_errors_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.clean_errors(read_events(spark, data_dir))
 
 
 # -- resources -------------------------------------------------------------
 
-def resource_mix_report(spark, data_dir, as_of: Date = AS_OF, platform="all", page="all"):
+def resource_mix_report(spark: SparkSession, data_dir: str, as_of: Date = AS_OF,
+                        platform: str = "all", page: str = "all") -> DataFrame:
     return resources.resource_mix(_admin(spark, data_dir, as_of, "both", platform, page))
 
 
-def failed_resources_report(spark, data_dir, as_of: Date = AS_OF, platform="all", page="all",
-                            k: int = 10):
+def failed_resources_report(spark: SparkSession, data_dir: str, as_of: Date = AS_OF,
+                            platform: str = "all", page: str = "all",
+                            k: int = 10) -> DataFrame:
     return resources.failed_resources(_admin(spark, data_dir, as_of, "both", platform, page), k)
 
 
-def slow_resources_report(spark, data_dir, as_of: Date = AS_OF, platform="all", page="all",
-                          k: int = 10):
+def slow_resources_report(spark: SparkSession, data_dir: str, as_of: Date = AS_OF,
+                          platform: str = "all", page: str = "all",
+                          k: int = 10) -> DataFrame:
     return resources.slow_resources(_admin(spark, data_dir, as_of, "both", platform, page), k)
 
 
 # -- mobile ----------------------------------------------------------------
 
-def mobile_sessions_report(spark, data_dir, as_of: Date = AS_OF):
+def mobile_sessions_report(spark: SparkSession, data_dir: str, as_of: Date = AS_OF) -> DataFrame:
     return mobile.mobile_sessions(_admin(spark, data_dir, as_of, "today"))
 
 
-def mobile_stability_report(spark, data_dir, as_of: Date = AS_OF):
+def mobile_stability_report(spark: SparkSession, data_dir: str, as_of: Date = AS_OF) -> DataFrame:
     return mobile.mobile_stability(_admin(spark, data_dir, as_of, "both"))
 
 
-def mobile_screens_report(spark, data_dir, as_of: Date = AS_OF, k: int = 15):
+def mobile_screens_report(spark: SparkSession, data_dir: str, as_of: Date = AS_OF, k: int = 15) -> DataFrame:
     return mobile.mobile_screens(_admin(spark, data_dir, as_of, "both"), k)
 
 
-def mobile_os_versions_report(spark, data_dir, as_of: Date = AS_OF, k: int = 10):
+def mobile_os_versions_report(spark: SparkSession, data_dir: str, as_of: Date = AS_OF, k: int = 10) -> DataFrame:
     return mobile.mobile_os_versions(_admin(spark, data_dir, as_of, "both"), k)
 
 
-def screen_transitions_table(spark, data_dir):
+def screen_transitions_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return mobile.screen_transitions(read_events(spark, data_dir))
 
 
 # -- sessions --------------------------------------------------------------
 
-def session_breakdown_report(spark, data_dir, as_of: Date = AS_OF, platform="all", page="all"):
+def session_breakdown_report(spark: SparkSession, data_dir: str, as_of: Date = AS_OF,
+                             platform: str = "all", page: str = "all") -> DataFrame:
     return sessions.session_breakdown(_admin(spark, data_dir, as_of, "both", platform, page))
 
 
-def session_explorer_report(spark, data_dir, as_of: Date = AS_OF, platform="all", page="all",
-                            k: int = 30):
+def session_explorer_report(spark: SparkSession, data_dir: str, as_of: Date = AS_OF,
+                            platform: str = "all", page: str = "all",
+                            k: int = 30) -> DataFrame:
     return sessions.session_explorer(_admin(spark, data_dir, as_of, "both", platform, page), k)
 
 
-def sample_sessions_table(spark, data_dir, rate: float = 0.5):
+def sample_sessions_table(spark: SparkSession, data_dir: str, rate: float = 0.5) -> DataFrame:
     return sessions.sample_sessions(read_events(spark, data_dir), rate)
 
 
 # -- comparisons -----------------------------------------------------------
 
-def platform_comparison_report(spark, data_dir, as_of: Date = AS_OF):
+def platform_comparison_report(spark: SparkSession, data_dir: str, as_of: Date = AS_OF) -> DataFrame:
     return compare.platform_comparison(_admin(spark, data_dir, as_of, "today"))
 
 
-def day_over_day_report(spark, data_dir, as_of: Date = AS_OF):
+def day_over_day_report(spark: SparkSession, data_dir: str, as_of: Date = AS_OF) -> DataFrame:
     return compare.day_over_day(_admin(spark, data_dir, as_of, "both"), as_of)
 
 
