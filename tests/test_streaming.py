@@ -59,3 +59,41 @@ def test_stream_dedup_drops_resent_rows(spark, tmp_path):
     assert out.count() == 3
     assert out.where(F.col("payload") == '{"a":1}').count() == 1
     assert out.where(F.col("timestamp").isNull()).count() == 1
+
+
+def _event(ts, kind="action", name="tap", user="u1"):
+    return dict(zip(EVENTS_SCHEMA.fieldNames(),
+                    ("s", user, "d", ts, None, kind, name, None, None, "web", "2026", "04", "01", "00")))
+
+
+def _hour_start(ms):
+    return dt.datetime.fromtimestamp(ms // 3_600_000 * 3_600_000 / 1000, dt.timezone.utc).replace(tzinfo=None)
+
+
+def test_live_metrics_counts_and_bounded_state(spark, tmp_path):
+    from vigil.streaming import live_metrics
+    hour = 3_600_000
+    base = 1_775_001_600_000
+    # Made-up arrivals in three files; the last file holds a row five hours late.
+    files = [
+        [_event(base + 10), _event(base + 20, "error", "js_error"), _event(base + hour + 5, user="u2")],
+        [_event(base + 2 * hour, "navigation", "page_view"), _event(base + 6 * hour, user="u3")],
+        [_event(base + hour + 50, user="u4"), _event(base + 6 * hour + 1, "error", "crash")],
+    ]
+    src = str(tmp_path / "in")
+    for rows in files:
+        spark.createDataFrame(rows, EVENTS_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    sink, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    q = live_metrics.start_live_metrics(live_metrics.read_event_stream(spark, src), sink, ckpt,
+                                        available_now=True)
+    q.awaitTermination()
+    got = {r.window_start: r for r in live_metrics.read_live_metrics(spark, sink).collect()}
+    first = got[_hour_start(base)]
+    assert (first.events, first.errors, first.approx_users) == (2, 1, 1)
+    # The late row of hour 1 may or may not be counted, nothing else may be missing.
+    assert 1 <= got[_hour_start(base + hour)].events <= 2
+    assert got[_hour_start(base + 2 * hour)].page_views == 1
+    assert got[_hour_start(base + 6 * hour)].events == 2
+    # Hours behind the watermark leave the state; only the newest hour is kept.
+    state = q.lastProgress["stateOperators"][0]
+    assert state["numRowsTotal"] == 1
