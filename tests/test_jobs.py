@@ -219,3 +219,26 @@ def test_spread_splits_small_scans_by_size(spark, sf01):
     many = raw.repartition(64)
     assert spread(many).rdd.getNumPartitions() == 64
     assert spread(raw, 2).rdd.getNumPartitions() == 2
+
+
+def test_kpi_alerts_bands(spark, sf01):
+    from vigil.operators import traffic
+    from vigil.plans import dashboard
+
+    def band(v, y, r):
+        return None if v is None else ("red" if v >= r else "yellow" if v >= y else "green")
+
+    got = {r.metric: r for r in dashboard.kpi_alerts_report(spark, sf01).collect()}
+    k = dashboard.kpis_report(spark, sf01).first()
+    raw = dashboard.error_rate_report(spark, sf01).first()
+    assert got["errors"].value == k.errors
+    assert got["error_rate_admin"].value == raw.error_rate
+    assert got["error_rate_errors_board"].value == pytest.approx(raw.error_rate_raw)
+    for m, y, r in traffic.KPI_BANDS:
+        assert got[m].band == band(got[m].value, y, r)
+    rows = [("s", "u", "d", 1, None, "error" if i < 6 else "action", "x", None, None, "web",
+             "1970", "01", "01", "00") for i in range(100)]
+    small = {r.metric: r.band for r in traffic.kpi_alerts(_events(spark, rows)).collect()}
+    assert small == {"errors": "green", "error_rate_admin": "yellow", "error_rate_errors_board": "red"}
+    empty = {r.metric: r.band for r in traffic.kpi_alerts(_events(spark, rows).limit(0)).collect()}
+    assert empty == {"errors": "green", "error_rate_admin": None, "error_rate_errors_board": None}

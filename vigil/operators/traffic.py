@@ -16,6 +16,11 @@ from vigil.functions.time import hour_start, local_date
 from vigil.operators.topk import top_k
 
 CRASH_NAMES = ["crash", "anr"]
+# Alert bands of the headline panels: (metric, yellow from, red from).
+# Error rows per day; error rate in percent on the admin board and on the
+# error-monitoring board.
+KPI_BANDS = [("errors", 100.0, 500.0), ("error_rate_admin", 3.0, 10.0),
+             ("error_rate_errors_board", 1.0, 5.0)]
 VIEW_NAMES = ["page_view", "screen_view"]
 
 
@@ -123,3 +128,24 @@ def dau_device_fallback(ev: DataFrame, offset_hours: int = 9) -> DataFrame:
                 F.count_distinct("identity").alias("users"),
                 F.count_distinct("device_identity").alias("anonymous_devices"),
                 F.count_distinct("user_id").alias("raw_users")))
+
+
+def kpi_alerts(ev: DataFrame) -> DataFrame:
+    """Headline error count and error rate with the colour band each panel shows.
+
+    A value at or above a band's lower edge takes that band: green, then
+    yellow, then red. The admin board rounds the rate to two places before
+    banding; the error board bands the unrounded rate.
+    """
+    counts = ev.agg(F.count(F.lit(1)).alias("n"), _count_if(is_error()).alias("e"))
+    rate = F.try_divide(100.0 * F.col("e"), F.col("n").cast("double"))
+    values = {"errors": F.col("e").cast("double"), "error_rate_admin": F.round(rate, 2),
+              "error_rate_errors_board": rate}
+    rows = F.array(*[F.struct(F.lit(m).alias("metric"), values[m].alias("value"),
+                              F.lit(y).alias("yellow_from"), F.lit(r).alias("red_from"))
+                     for m, y, r in KPI_BANDS])
+    long = counts.select(F.inline(rows))
+    band = (F.when(F.col("value").isNull(), F.lit(None))
+            .when(F.col("value") >= F.col("red_from"), "red")
+            .when(F.col("value") >= F.col("yellow_from"), "yellow").otherwise("green"))
+    return long.withColumn("band", band)

@@ -56,6 +56,11 @@ def kpis_report(spark: SparkSession, data_dir: str, as_of: Date = AS_OF,
     return traffic.kpis(_admin(spark, data_dir, as_of, "today", platform, page))
 
 
+def kpi_alerts_report(spark: SparkSession, data_dir: str, as_of: Date = AS_OF,
+                      platform: str = "all", page: str = "all") -> DataFrame:
+    return traffic.kpi_alerts(_admin(spark, data_dir, as_of, "today", platform, page))
+
+
 def error_rate_report(spark: SparkSession, data_dir: str, as_of: Date = AS_OF,
                       platform: str = "all", page: str = "all") -> DataFrame:
     return traffic.error_rate(_admin(spark, data_dir, as_of, "today", platform, page))
