@@ -221,3 +221,14 @@ def test_timestamp_spellings_match_model(spark):
     t = F.try_variant_get(ingest.parse_json(F.col("d")), "$.timestamp", "variant")
     for r in df.select("d", ingest.timestamp_ms(t).alias("ms")).collect():
         assert r.ms == M.ts_ms(json.loads(r.d)["timestamp"]), r.d
+
+
+# Made-up base64 spellings: clean, unpadded, over-padded, padding inside, stray characters.
+ODD_BASE64 = ["eyJhIjoxfQ==", "eyJhIjoxfQ", "eyJhIjoxfQ===", "eyJh=IjoxfQ==", "eyJhIjox\\nfQ==",
+              "ey JhIjoxfQ==", "eyJhIjoxfQ=!=", "!!!!", "", "=", "wyg=", "/w=="]
+
+
+def test_base64_spellings_match_model(spark):
+    df = spark.createDataFrame([(b,) for b in ODD_BASE64], "b string")
+    for r in df.select("b", ingest.decode_base64_text(F.col("b")).alias("t")).collect():
+        assert r.t == M.decode(r.b), r.b

@@ -37,7 +37,8 @@ ISO_TIMESTAMP = (r"^(\d{4})-(\d{2})-(\d{2})"
                  r"(Z|[+-]\d{2}(:?\d{2})?)?$")
 ISO_ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)$"
 BASE64_CHARS = r"[^A-Za-z0-9+/=]"
-BASE64_SHAPE = r"^[A-Za-z0-9+/]*={0,2}$"
+# The base64 alphabet with its padding character.
+BASE64_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/="
 
 # Failure reasons of the record check, in the order they are tested.
 REASONS = ["bad_encoding", "bad_json", "missing_keys", "bad_platform", "bad_timestamp"]
@@ -45,16 +46,43 @@ REASONS = ["bad_encoding", "bad_json", "missing_keys", "bad_platform", "bad_time
 
 # -- decoding ---------------------------------------------------------------
 
+def _clean_base64(data: Column) -> Column:
+    """Drop characters outside the alphabet; clean input is passed through untouched."""
+    dirty = F.length(F.translate(data, BASE64_ALPHABET, "")) > 0
+    return F.when(dirty, F.regexp_replace(data, BASE64_CHARS, "")).otherwise(data)
+
+
+def _decoded_if_well_formed(cleaned: Column, text: Column) -> Column:
+    n = F.length(cleaned)
+    first_pad = F.instr(cleaned, "=")
+    pad_tail = F.translate(F.substring(cleaned, first_pad, 2), "=", "")
+    shaped = (n % 4 == 0) & ((first_pad == 0) | ((first_pad >= n - 1) & (pad_tail == "")))
+    return F.when(shaped & F.is_valid_utf8(text), text)
+
+
 def decode_base64_text(data: Column) -> Column:
     """Base64 text decoded to UTF-8; null when not valid base64 or not UTF-8.
 
     Characters outside the base64 alphabet are ignored, as lenient decoders
-    do; the remaining text must be correctly padded.
+    do; the remaining text must be correctly padded. Single-expression form;
+    ``with_decoded_base64`` stages the same steps for large inputs.
     """
-    cleaned = F.regexp_replace(data, BASE64_CHARS, "")
-    shaped = cleaned.rlike(BASE64_SHAPE) & (F.length(cleaned) % 4 == 0)
-    text = F.try_to_binary(cleaned, F.lit("base64")).cast("string")
-    return F.when(shaped & F.is_valid_utf8(text), text)
+    cleaned = _clean_base64(data)
+    return _decoded_if_well_formed(cleaned, F.try_to_binary(cleaned, F.lit("base64")).cast("string"))
+
+
+def with_decoded_base64(df: DataFrame, src: str, out: str) -> DataFrame:
+    """Add ``out``: column ``src`` base64-decoded to UTF-8 text, or null.
+
+    The cleaned string and the decoded bytes are projected once each, so
+    the per-character work is not repeated for every check that reads them.
+    Clean input (the usual case) is checked with character maps only; the
+    regular-expression clean-up runs just for rows with other characters.
+    """
+    staged = df.withColumn("_b64", _clean_base64(F.col(src)))
+    staged = staged.withColumn("_b64_text", F.try_to_binary(F.col("_b64"), F.lit("base64")).cast("string"))
+    return (staged.withColumn(out, _decoded_if_well_formed(F.col("_b64"), F.col("_b64_text")))
+            .drop("_b64", "_b64_text"))
 
 
 def request_text(body: Column, is_base64: Column) -> Column:
@@ -145,10 +173,11 @@ def with_checks(df: DataFrame, value_col: str) -> DataFrame:
 def fence(df: DataFrame) -> DataFrame:
     """Stop later filters from being pushed into the projections below.
 
-    Filters on ``reason`` would otherwise be rewritten in terms of the full
-    parse-and-check expressions and evaluate them again for every use.
-    A one-element ``inline`` is a generator, which filters on its output
-    cannot pass.
+    A filter on a decoded, parsed or checked column would otherwise be
+    rewritten in terms of the full decode-parse-check expressions, evaluated
+    again for every use and pushed down to the scan, ahead of any spread of
+    the input. A one-element ``inline`` is a generator, which filters on its
+    output cannot pass.
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
@@ -246,8 +275,11 @@ def request_outcomes(req: DataFrame, parsed: DataFrame | None = None) -> DataFra
 
 def parsed_requests(req: DataFrame) -> DataFrame:
     """Requests with their body parsed once into a VARIANT column ``v``."""
-    text = req.withColumn("_text", request_text(F.col("body"), F.col("is_base64")))
-    return text.withColumn("v", parse_json(F.col("_text"))).drop("_text")
+    flagged = F.coalesce(F.col("is_base64"), F.lit(False))
+    staged = with_decoded_base64(req.withColumn("_encoded", F.when(flagged, F.col("body"))),
+                                 "_encoded", "_decoded")
+    text = F.when(flagged, F.col("_decoded")).otherwise(F.col("body"))
+    return fence(staged.withColumn("v", parse_json(text)).drop("_encoded", "_decoded"))
 
 
 def request_candidates(req: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
@@ -290,8 +322,8 @@ def ingest_requests(req: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def parsed_records(rec: DataFrame, data_col: str = "data") -> DataFrame:
     """Records with ``text`` (decoded line, null when undecodable) and its VARIANT ``e``."""
-    decoded = rec.withColumn("text", decode_base64_text(F.col(data_col)))
-    return decoded.withColumn("e", parse_json(F.col("text")))
+    decoded = with_decoded_base64(rec, data_col, "text")
+    return fence(decoded.withColumn("e", parse_json(F.col("text"))))
 
 
 def record_candidates(rec: DataFrame, data_col: str = "data") -> DataFrame:
