@@ -153,3 +153,24 @@ def test_function_health(spark, sf01):
         assert r.error_pct == (pytest.approx(100 * err / inv) if inv > 0 else None)
         dur = list(g[g["metric_name"] == "Duration"]["value"])
         assert rank_ok(r.duration_p99, dur, 0.99)
+
+
+def test_lcp_trend_and_vitals_by_page(spark, sf01, events):
+    day = events[(events["year"] == "2026") & (events["month"] == "04") & (events["day"] == "07")].copy()
+    lcp = day[(day["event_name"] == "lcp") & day["value"].notna()].copy()
+    lcp["h"] = [None if pd.isna(t) else pd.Timestamp(int(t) // 3_600_000 * 3_600_000, unit="ms") for t in lcp["timestamp"]]
+    got = {None if r.time is None else pd.Timestamp(r.time): r.lcp_p75
+           for r in dashboard.lcp_trend_report(spark, sf01).collect()}
+    expected = {k: list(g["value"]) for k, g in lcp.groupby("h", dropna=False)}
+    assert set(got) == set(expected)
+    for k, vals in expected.items():
+        assert rank_ok(got[k], vals, 0.75)
+    perf = day[(day["event_type"] == "performance") & day["url"].notna()]
+    rows = dashboard.vitals_by_page_report(spark, sf01).collect()
+    assert len(rows) == min(20, perf["url"].nunique())
+    for r in rows:
+        g = perf[perf["url"] == r.page]
+        assert r.samples == len(g)
+        for name, col in (("lcp", "lcp_p75"), ("cls", "cls_p75"), ("inp", "inp_p75")):
+            vals = [v for v in g[g["event_name"] == name]["value"] if v is not None and not pd.isna(v)]
+            assert rank_ok(r[col], vals, 0.75)

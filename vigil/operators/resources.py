@@ -28,9 +28,10 @@ def failed_resources(ev: DataFrame, k: int = 10) -> DataFrame:
     p = J.payload("payload")
     r = (resources_only(ev)
          .select(p.getField("url").alias("resource_url"), F.col("event_name").alias("type"),
-                 J.to_int(p.getField("status")).alias("status"))
-         .where(F.col("status") >= 400))
-    agg = r.groupBy("resource_url", "type").agg(F.count(F.lit(1)).alias("errors"))
+                 J.to_int(p.getField("status")).alias("status")))
+    # Counting failures per group (not filtering rows first) parses each payload once.
+    agg = (r.groupBy("resource_url", "type").agg(F.count_if(F.col("status") >= 400).alias("errors"))
+           .where(F.col("errors") > 0))
     return top_k(agg, [F.desc("errors"), F.asc_nulls_last("resource_url"),
                        F.asc_nulls_last("type")], k)
 

@@ -95,8 +95,9 @@ def event_breakdown(ev: DataFrame, dim: str, k: int = 10) -> DataFrame:
 def top_browsers(ev: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` browsers (name and version) with most events."""
     browser = J.context("context").getField("device").getField("browser")
-    counted = (ev.select(browser.alias("browser")).where(F.col("browser").isNotNull())
-               .groupBy("browser").agg(F.count(F.lit(1)).alias("count")))
+    # Null browsers are dropped after grouping, so the context is parsed once.
+    counted = (ev.select(browser.alias("browser")).groupBy("browser")
+               .agg(F.count(F.lit(1)).alias("count")).where(F.col("browser").isNotNull()))
     return top_k(counted, [F.desc("count"), F.asc("browser")], k)
 
 
@@ -104,11 +105,11 @@ def top_pages(ev: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` page URLs with most events, with sessions and unrounded error share."""
     url = J.context("context").getField("url")
     counted = (ev.select(url.alias("page"), "session_id", "event_type")
-               .where(F.col("page").isNotNull())
                .groupBy("page").agg(
                    F.count(F.lit(1)).alias("events"),
                    F.count_distinct("session_id").alias("sessions"),
                    _count_if(is_error()).alias("errors"))
+               .where(F.col("page").isNotNull())
                .select("page", "events", "sessions",
                        (100.0 * F.col("errors") / F.col("events")).alias("error_pct")))
     return top_k(counted, [F.desc("events"), F.asc("page")], k)

@@ -49,10 +49,9 @@ def vitals_p75(ev: DataFrame) -> DataFrame:
 def vitals_p75_exact(ev: DataFrame) -> DataFrame:
     """Exact interpolated p75 and sample count per vital metric with values."""
     v = (ev.where(F.col("event_name").isin(list(VITAL_LIMITS)))
-         .select(F.col("event_name").alias("metric"), payload_value().alias("value"))
-         .where(F.col("value").isNotNull()))
-    return v.groupBy("metric").agg(F.count(F.lit(1)).alias("n"),
-                                   F.percentile("value", 0.75).alias("p75"))
+         .select(F.col("event_name").alias("metric"), payload_value().alias("value")))
+    return (v.groupBy("metric").agg(F.count("value").alias("n"), F.percentile("value", 0.75).alias("p75"))
+            .where(F.col("n") > 0))
 
 
 def vitals_percentiles(ev: DataFrame) -> DataFrame:
@@ -82,10 +81,11 @@ def rating_distribution(ev: DataFrame) -> DataFrame:
 def vital_trend(ev: DataFrame, metric: str = "lcp", pct: float = 0.75) -> DataFrame:
     """Hourly (UTC) percentile of one performance metric, unrounded."""
     v = (ev.where(F.col("event_name") == metric)
-         .select(hour_start(F.col("timestamp")).alias("time"), payload_value().alias("value"))
-         .where(F.col("value").isNotNull()))
+         .select(hour_start(F.col("timestamp")).alias("time"), payload_value().alias("value")))
     name = f"{metric}_p{int(round(pct * 100))}"
-    return v.groupBy("time").agg(_p(F.col("value"), pct).alias(name))
+    # Hours without numeric values are dropped after grouping (the payload is parsed once).
+    return (v.groupBy("time").agg(_p(F.col("value"), pct).alias(name), F.count("value").alias("_n"))
+            .where(F.col("_n") > 0).drop("_n"))
 
 
 def lcp_trend(ev: DataFrame) -> DataFrame:
@@ -97,13 +97,12 @@ def vitals_by_page(ev: DataFrame, k: int = 20) -> DataFrame:
     """Per page: p75 of LCP, CLS and INP and sample count; the ``k`` worst LCP pages."""
     url = J.context("context").getField("url")
     v = (ev.where(F.col("event_type") == "performance")
-         .select(url.alias("page"), "event_name", payload_value().alias("value"))
-         .where(F.col("page").isNotNull()))
+         .select(url.alias("page"), "event_name", payload_value().alias("value")))
     agg = v.groupBy("page").agg(
         _p(_metric_value("lcp"), 0.75).alias("lcp_p75"),
         _p(_metric_value("cls"), 0.75).alias("cls_p75"),
         _p(_metric_value("inp"), 0.75).alias("inp_p75"),
-        F.count(F.lit(1)).alias("samples"))
+        F.count(F.lit(1)).alias("samples")).where(F.col("page").isNotNull())
     return top_k(agg, [F.desc_nulls_last("lcp_p75"), F.asc("page")], k)
 
 
