@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions import json as J
 from vigil.functions.time import ms_to_timestamp
+from vigil.operators.fence import fence
 from vigil.operators.topk import top_k
 
 # File names of the monitoring script's own bundles; errors raised inside
@@ -79,11 +80,11 @@ def recent_errors(ev: DataFrame, k: int = 20) -> DataFrame:
 def clean_errors(ev: DataFrame) -> DataFrame:
     """Web errors without those raised by the monitoring script, stacks cut to 1000 chars."""
     p = J.payload("payload")
-    e = (ev.where((F.col("platform") == "web") & (F.col("event_type") == "error"))
-         .select("session_id", "timestamp", "event_name",
-                 p.getField("message").alias("message"),
-                 p.getField("filename").alias("filename"),
-                 p.getField("stack").alias("stack")))
+    e = fence(ev.where((F.col("platform") == "web") & (F.col("event_type") == "error"))
+              .select("session_id", "timestamp", "event_name",
+                      p.getField("message").alias("message"),
+                      p.getField("filename").alias("filename"),
+                      p.getField("stack").alias("stack")))
     own = None
     for name in SDK_BUNDLE_NAMES:
         hit = F.col("filename").contains(name)

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.time import MAX_EVENT_MS, MIN_EVENT_MS, utc_parts
+from vigil.operators.fence import fence
 from vigil.schema import REQUIRED_KEYS
 from vigil.session import materialize
 
@@ -170,18 +171,6 @@ def with_checks(df: DataFrame, value_col: str) -> DataFrame:
     return fence(staged.withColumn("reason", reason).drop("_platform_ok"))
 
 
-def fence(df: DataFrame) -> DataFrame:
-    """Stop later filters from being pushed into the projections below.
-
-    A filter on a decoded, parsed or checked column would otherwise be
-    rewritten in terms of the full decode-parse-check expressions, evaluated
-    again for every use and pushed down to the scan, ahead of any spread of
-    the input. A one-element ``inline`` is a generator, which filters on its
-    output cannot pass.
-    """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
-
-
 # -- IP removal and serialisation ----------------------------------------------
 
 def _without_ip(m: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions import json as J
+from vigil.operators.fence import fence
 from vigil.operators.topk import top_k
 
 MOBILE = ["ios", "android"]
@@ -58,12 +59,12 @@ def screen_events(ev: DataFrame) -> DataFrame:
     p = J.payload("payload")
     c = J.context("context")
     screen = F.coalesce(p.getField("screen_name"), c.getField("screen_name"))
-    return (mobile_only(ev)
-            .where((F.col("event_type") == "navigation") & F.col("session_id").isNotNull()
-                   & F.col("timestamp").isNotNull())
-            .dropDuplicates()
-            .select("session_id", "platform", "timestamp", screen.alias("screen_name"))
-            .where(F.col("screen_name").isNotNull()))
+    named = fence(mobile_only(ev)
+                  .where((F.col("event_type") == "navigation") & F.col("session_id").isNotNull()
+                         & F.col("timestamp").isNotNull())
+                  .dropDuplicates()
+                  .select("session_id", "platform", "timestamp", screen.alias("screen_name")))
+    return named.where(F.col("screen_name").isNotNull())
 
 
 def screen_transitions(ev: DataFrame, block_ms: int = 600_000) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions import json as J
 from vigil.functions.time import hour_start
+from vigil.operators.fence import fence
 from vigil.operators.topk import top_k
 
 # Good and poor limits of the web vitals gauges: LCP and INP in ms, CLS unitless.
@@ -129,12 +130,12 @@ def page_performance(ev: DataFrame, k: int = 20) -> DataFrame:
 def rate_vitals(ev: DataFrame) -> DataFrame:
     """Rate each LCP, CLS and INP sample by the gauge limits and compare with the client."""
     p = J.payload("payload")
-    v = (ev.where((F.col("event_type") == "performance")
-                  & F.col("event_name").isin(list(VITAL_LIMITS)))
-         .select("session_id", "timestamp", "platform", "event_name",
-                 J.to_double(p.getField("value")).alias("value"),
-                 J.normalize_rating(p.getField("rating")).alias("reported"))
-         .where(F.col("value").isNotNull()))
+    v = fence(ev.where((F.col("event_type") == "performance")
+                       & F.col("event_name").isin(list(VITAL_LIMITS)))
+              .select("session_id", "timestamp", "platform", "event_name",
+                      J.to_double(p.getField("value")).alias("value"),
+                      J.normalize_rating(p.getField("rating")).alias("reported"))
+              ).where(F.col("value").isNotNull())
     computed = None
     for name, (good, poor) in VITAL_LIMITS.items():
         rated = (F.when(F.col("value") <= good, "good")
@@ -149,11 +150,11 @@ def rate_vitals(ev: DataFrame) -> DataFrame:
 
 def rate_app_start(ev: DataFrame) -> DataFrame:
     """Rate mobile app start times by each app's own limits."""
-    v = (ev.where((F.col("event_name") == "app_start")
-                  & F.col("platform").isin(list(APP_START_POOR_MS)))
-         .select("session_id", "timestamp", "platform", "app_version",
-                 payload_value().alias("value"))
-         .where(F.col("value").isNotNull()))
+    v = fence(ev.where((F.col("event_name") == "app_start")
+                       & F.col("platform").isin(list(APP_START_POOR_MS)))
+              .select("session_id", "timestamp", "platform", "app_version",
+                      payload_value().alias("value"))
+              ).where(F.col("value").isNotNull())
     poor_limit = F.when(F.col("platform") == "ios", APP_START_POOR_MS["ios"]).otherwise(
         APP_START_POOR_MS["android"])
     rating = (F.when(F.col("value") < APP_START_GOOD_MS, "good")
