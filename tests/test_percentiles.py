@@ -174,3 +174,29 @@ def test_lcp_trend_and_vitals_by_page(spark, sf01, events):
         for name, col in (("lcp", "lcp_p75"), ("cls", "cls_p75"), ("inp", "inp_p75")):
             vals = [v for v in g[g["event_name"] == name]["value"] if v is not None and not pd.isna(v)]
             assert rank_ok(r[col], vals, 0.75)
+
+
+def test_connection_vitals(spark, sf01, events):
+    lo, hi = 1775401200000, 1775574000000
+    ev = events[(events["timestamp"] >= lo) & (events["timestamp"] < hi)].copy()
+    ev["ctype"] = [_field(c, "connection", "type") for c in ev["context"]]
+
+    def band(c):
+        rtt = _field(c, "connection", "rtt")
+        try:
+            r = int(float(rtt))
+        except (TypeError, ValueError):
+            return None
+        return "0-99" if 0 <= r < 100 else "100-299" if r < 300 else "300-599" if r < 600 else "600+" if r >= 600 else None
+
+    ev["band"] = [band(c) for c in ev["context"]]
+    ev = ev[ev["event_name"].isin(["lcp", "inp"])]
+    got = {(r.connection_type, r.rtt_band): r for r in dashboard.connection_vitals_report(spark, sf01).collect()}
+    groups = {k: g for k, g in ev.groupby(["ctype", "band"], dropna=False)}
+    assert len(got) == len(groups)
+    for (ctype, b), g in groups.items():
+        r = got[(None if pd.isna(ctype) else ctype, None if pd.isna(b) else b)]
+        for name in ("lcp", "inp"):
+            vals = [v for v in g[g["event_name"] == name]["value"] if v is not None and not pd.isna(v)]
+            assert r[f"{name}_samples"] == len(vals)
+            assert rank_ok(r[f"{name}_p75"], vals, 0.75)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions import json as J
-from vigil.functions.time import ms_to_timestamp
+from vigil.functions.time import ms_to_timestamp, utc_date
 from vigil.operators.topk import top_k, top_k_per_group
 from vigil.schema import EVENT_COLUMNS
 
@@ -79,3 +79,38 @@ def sample_sessions(ev: DataFrame, rate: float = 0.5, seed: str = "vigil") -> Da
             .when(F.col("platform") == "ios", ios_u < rate)
             .otherwise(F.lit(True)))
     return ev.where(F.coalesce(keep, F.lit(True)))
+
+
+# Shop funnel steps: web page-path prefixes and app screen names of each step.
+FUNNEL_STEPS = {
+    "product": (["/products"], ["ItemDetail"]),
+    "cart": (["/cart"], ["Basket"]),
+    "checkout": (["/checkout"], ["PayFlow"]),
+}
+
+
+def shop_funnel(ev: DataFrame) -> DataFrame:
+    """Per UTC day and platform: sessions, and sessions that reached product, cart, checkout.
+
+    A session reaches a step when any of its events that day is on the
+    step's web page or app screen (in any order). Events are first reduced
+    to one row per session, so the final counts are plain sums.
+    """
+    c = J.context("context")
+    url, screen = c.getField("url"), c.getField("screen_name")
+
+    def on_step(paths, screens):
+        hit = F.lit(False)
+        for path in paths:
+            hit = hit | F.coalesce(url.startswith(path), F.lit(False))
+        return hit | F.coalesce(screen.isin(screens), F.lit(False))
+
+    per_session = (ev.where(F.col("timestamp").isNotNull() & F.col("session_id").isNotNull())
+                   .select(utc_date(F.col("timestamp")).alias("day"), "platform", "session_id",
+                           *[on_step(*FUNNEL_STEPS[k]).alias(k) for k in FUNNEL_STEPS])
+                   .groupBy("day", "platform", "session_id")
+                   .agg(*[F.max(k).alias(k) for k in FUNNEL_STEPS]))
+    out = per_session.groupBy("day", "platform").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        *[F.count_if(F.col(k)).alias(f"{k}_sessions") for k in FUNNEL_STEPS])
+    return out.withColumn("checkout_pct", 100.0 * F.col("checkout_sessions") / F.col("sessions"))

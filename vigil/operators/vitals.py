@@ -174,3 +174,30 @@ def rating_agreement(ev: DataFrame) -> DataFrame:
         F.count("reported").alias("rated"),
         F.count_if(F.col("agrees")).alias("agreeing")).withColumn(
         "agree_pct", F.when(F.col("rated") > 0, 100.0 * F.col("agreeing") / F.col("rated")))
+
+
+# Round-trip-time bands (ms) reported by the clients' connection context.
+RTT_BANDS = [(0, 100, "0-99"), (100, 300, "100-299"), (300, 600, "300-599")]
+RTT_TOP_BAND = "600+"
+
+
+def connection_vitals(ev: DataFrame) -> DataFrame:
+    """LCP and INP p75 per connection type and round-trip-time band, with sample counts.
+
+    Separates slow networks from slow pages: if the p75 climbs with the rtt
+    band on every connection type, the network is the cause.
+    """
+    c = J.context("context")
+    rtt = J.to_int(c.getField("connection").getField("rtt"))
+    band = F.lit(None).cast("string")
+    for lo, hi, name in reversed(RTT_BANDS):
+        band = F.when((rtt >= lo) & (rtt < hi), name).otherwise(band)
+    band = F.when(rtt >= RTT_BANDS[-1][1], RTT_TOP_BAND).otherwise(band)
+    v = (ev.where(F.col("event_name").isin("lcp", "inp"))
+         .select(c.getField("connection").getField("type").alias("connection_type"),
+                 band.alias("rtt_band"), "event_name", payload_value().alias("value")))
+    return v.groupBy("connection_type", "rtt_band").agg(
+        F.count(F.when(F.col("event_name") == "lcp", F.col("value"))).alias("lcp_samples"),
+        _p(_metric_value("lcp"), 0.75).alias("lcp_p75"),
+        F.count(F.when(F.col("event_name") == "inp", F.col("value"))).alias("inp_samples"),
+        _p(_metric_value("inp"), 0.75).alias("inp_p75"))

@@ -230,6 +230,15 @@ def sample_sessions_table(spark: SparkSession, data_dir: str, rate: float = 0.5)
     return sessions.sample_sessions(read_events(spark, data_dir), rate)
 
 
+def shop_funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.shop_funnel(read_events(spark, data_dir))
+
+
+def connection_vitals_report(spark: SparkSession, data_dir: str, as_of: Date = AS_OF,
+                             platform: str = "all", page: str = "all") -> DataFrame:
+    return vitals.connection_vitals(_admin(spark, data_dir, as_of, "both", platform, page))
+
+
 # -- comparisons -----------------------------------------------------------
 
 def platform_comparison_report(spark: SparkSession, data_dir: str, as_of: Date = AS_OF) -> DataFrame:
@@ -494,3 +503,20 @@ SELECT dimension, value, sessions FROM (
   SELECT *, row_number() OVER (PARTITION BY dimension ORDER BY sessions DESC, value NULLS LAST) AS r FROM d)
 WHERE dimension = 'platform' OR r <= 10
 """
+
+SHOP_FUNNEL_SQL = f"""
+WITH e AS (
+  SELECT CAST(make_timestamp(timestamp * 1000) AS DATE) AS day, platform, session_id,
+         json_extract_string({_C}, '$.url') AS url, json_extract_string({_C}, '$.screen_name') AS screen
+  FROM rum_events WHERE timestamp IS NOT NULL AND session_id IS NOT NULL),
+s AS (
+  SELECT day, platform, session_id,
+         bool_or(coalesce(starts_with(url, '/products'), false) OR coalesce(screen = 'ItemDetail', false)) AS product,
+         bool_or(coalesce(starts_with(url, '/cart'), false) OR coalesce(screen = 'Basket', false)) AS cart,
+         bool_or(coalesce(starts_with(url, '/checkout'), false) OR coalesce(screen = 'PayFlow', false)) AS checkout
+  FROM e GROUP BY ALL)
+SELECT day, platform, count(*) AS sessions, count_if(product) AS product_sessions,
+       count_if(cart) AS cart_sessions, count_if(checkout) AS checkout_sessions,
+       100.0 * count_if(checkout) / count(*) AS checkout_pct
+FROM s GROUP BY ALL
+"""
