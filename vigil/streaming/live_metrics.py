@@ -54,13 +54,30 @@ def _write_updates(batch: DataFrame, batch_id: int, sink_path: str) -> None:
 
 def start_live_metrics(events: DataFrame, sink_path: str, checkpoint_path: str,
                        watermark: str = "2 hours", trigger_seconds: int = 60,
-                       available_now: bool = False) -> StreamingQuery:
+                       available_now: bool = False,
+                       state_partitions: int | None = None) -> StreamingQuery:
+    """Start the live metrics stream.
+
+    ``state_partitions`` sets how many state-store partitions a new query
+    uses (it is fixed by the checkpoint afterwards); size it to the hourly
+    key count rather than to the session's batch shuffle width. The session
+    setting is restored once the query has started.
+    """
     writer = (live_metrics(events, watermark).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_path)
               .foreachBatch(lambda df, bid: _write_updates(df, bid, sink_path)))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=f"{trigger_seconds} seconds"))
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    spark = events.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def read_live_metrics(spark: SparkSession, sink_path: str) -> DataFrame:
