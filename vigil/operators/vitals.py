@@ -3,7 +3,8 @@
 Percentiles use ``percentile_approx`` (bounded memory per group, mergeable
 partial state, rank error of 1/10000 of n at the default accuracy). One
 aggregate per metric reads several percentiles from one sketch.
-``vitals_p75_exact`` uses Spark's exact ``percentile`` for checking the
+``vitals_p75_exact`` computes the exact interpolated p75 with
+``exact_percentile`` (shuffles only, no per-group buffer) for checking the
 approximate panels.
 """
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from vigil.functions import json as J
 from vigil.functions.time import hour_start
 from vigil.operators.fence import fence
+from vigil.operators.percentile import exact_percentile
 from vigil.operators.topk import top_k
 
 # Good and poor limits of the web vitals gauges: LCP and INP in ms, CLS unitless.
@@ -51,8 +53,7 @@ def vitals_p75_exact(ev: DataFrame) -> DataFrame:
     """Exact interpolated p75 and sample count per vital metric with values."""
     v = (ev.where(F.col("event_name").isin(list(VITAL_LIMITS)))
          .select(F.col("event_name").alias("metric"), payload_value().alias("value")))
-    return (v.groupBy("metric").agg(F.count("value").alias("n"), F.percentile("value", 0.75).alias("p75"))
-            .where(F.col("n") > 0))
+    return exact_percentile(v, ["metric"], "value", 0.75, n_col="n", out_col="p75")
 
 
 def vitals_percentiles(ev: DataFrame) -> DataFrame:
