@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import packing
+from vigil.llm import packing, quality, toxicity
+from vigil.llm.training import in_fold, labelled_sample
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -28,3 +29,24 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     packed = packing.pack_documents(read(spark, data_dir, "documents"), tokenizer_file())
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def _predictions(scored: DataFrame, held_out, threshold: float) -> DataFrame:
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, by a network that never saw the held-out quarter."""
+    docs, held_out = read(spark, data_dir, "documents"), in_fold("doc_id", 4, 2)
+    labels = read(spark, data_dir, "labels").where(~held_out)
+    network = toxicity.train_on(labelled_sample(docs, labels, "toxic"))
+    return _predictions(toxicity.score_texts(docs, network), held_out, 0.3)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, by a ranking that never saw the held-out third."""
+    docs, held_out = read(spark, data_dir, "documents"), in_fold("doc_id", 3, 1)
+    labels = read(spark, data_dir, "labels").where(~held_out)
+    ranking = quality.train_on(labelled_sample(docs, labels, "quality"))
+    return _predictions(quality.score_texts(docs, ranking), held_out, 0.5)
