@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import packing, quality, toxicity
+from vigil.llm import packing, quality, repeats, toxicity
 from vigil.llm.training import in_fold, labelled_sample
 
 
@@ -50,3 +50,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read(spark, data_dir, "labels").where(~held_out)
     ranking = quality.train_on(labelled_sample(docs, labels, "quality"))
     return _predictions(quality.score_texts(docs, ranking), held_out, 0.5)
+
+
+def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once strings of 400 bytes that repeat are cut."""
+    cut = repeats.remove_repeats(read(spark, data_dir, "documents"), 400)
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+                      (F.size("spans") / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
