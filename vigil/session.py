@@ -7,6 +7,8 @@ that timestamps print the way the stored partitions are named.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,15 +39,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that must cut lineage or stage intermediate tables write below this
     folder, which on a cluster is shared storage reachable by every executor.
-    The caller (a deployment, or a test) is responsible for setting it.
+    Only a session whose tasks all run in the driver's own process may leave
+    it unset; such a session gets a temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "(for example with SparkContext.setCheckpointDir) before running this job")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="vigil-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example with SparkContext.setCheckpointDir) before running this job")
     return root.rstrip("/")
 
 
@@ -54,18 +58,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/vigil-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 
     Jobs that feed one projected input into several aggregations use this so
-    the source is scanned and parsed once instead of once per branch. Without
-    a configured checkpoint folder the frame is returned unchanged and each
-    branch recomputes it.
+    the source is scanned and parsed once instead of once per branch.
     """
-    if not has_checkpoint_dir(df.sparkSession):
-        return df
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
