@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import packing, quality, repeats, toxicity
+from vigil.llm import near_duplicates, packing, quality, repeats, toxicity
 from vigil.llm.training import in_fold, labelled_sample
 
 
@@ -57,3 +57,9 @@ def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = repeats.remove_repeats(read(spark, data_dir, "documents"), 400)
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
                       (F.size("spans") / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, by pairs of words, and which one stays."""
+    groups = near_duplicates.near_duplicates(read(spark, data_dir, "documents"), words=2, percent=80)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
