@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import near_duplicates, packing, quality, repeats, toxicity
+from vigil.llm import decontamination, near_duplicates, packing, quality, repeats, toxicity, url_rules
 from vigil.llm.training import in_fold, labelled_sample
 
 
@@ -63,3 +63,23 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, by pairs of words, and which one stays."""
     groups = near_duplicates.near_duplicates(read(spark, data_dir, "documents"), words=2, percent=80)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+#: Host and path rules for crawled pages.
+URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
+             ("block", "net", "/es/"), ("block", "net", "/fr/")]
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict of the URL rules on every crawled page."""
+    rules = spark.createDataFrame(URL_RULES, "action string, host string, path string")
+    return url_rules.judge(read(spark, data_dir, "pages").select("page_id", "url"), rules)
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in ten-word passages of the benchmark, and of which items."""
+    found = decontamination.phrase_matches(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", F.size("words").cast("long").alias("n_words"), F.size("hits").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"))

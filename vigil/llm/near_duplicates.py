@@ -78,8 +78,10 @@ def estimate(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarra
     grid = np.linspace(0.005, 0.995, 199)
     equal, more, less = ((op(a, b)).sum(1)[:, None] for op in (np.equal, np.greater, np.less))
     share = (size_a / (size_a + size_b))[:, None]
-    only_a, only_b = (np.maximum(s * (1 + grid) - grid, 1e-9) for s in (share, 1 - share))
-    return grid[(equal * np.log(grid) + more * np.log(only_a) + less * np.log(only_b)).argmax(1)]
+    only_a, only_b = (s * (1 + grid) - grid for s in (share, 1 - share))
+    chance = equal * np.log(grid) + more * np.log(np.maximum(only_a, 1e-9)) + less * np.log(np.maximum(only_b, 1e-9))
+    # Sets of different sizes can't overlap more than the smaller one allows.
+    return grid[np.where(np.minimum(only_a, only_b) > -0.005, chance, -np.inf).argmax(1)]
 
 
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
@@ -175,6 +177,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             (F.min("component") != F.max("component")).alias("open")).where("open")
         pairs = (members.join(leaders, "band").where("component != leader.component")
                  .select(F.col("doc").alias("a"), F.col("leader.doc").alias("b")).distinct())
+        if turn == 0:
+            # One leader each joins most of a large group, whose buckets then need no other.
+            pairs = pairs.groupBy("a").agg(F.min("b").alias("b"))
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = stored(pairs, "candidates")
