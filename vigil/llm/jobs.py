@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import decontamination, near_duplicates, packing, quality, repeats, toxicity, url_rules
+from vigil.llm import (chat_template, decontamination, near_duplicates, neighbours, packing, personal_data, quality, repeats,
+                       toxicity, url_rules)
 from vigil.llm.training import in_fold, labelled_sample
 
 
@@ -83,3 +84,27 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size("words").cast("long").alias("n_words"), F.size("hits").cast("long").alias("n_hit"),
         F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.size("hits") > 0).alias("contaminated"))
+
+
+def _span_list(spans: str):
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the fixed formats and the place of every span."""
+    found = personal_data.find_personal_data(read(spark, data_dir, "documents"))
+    counts = [F.size(F.filter("base", lambda s: s["rank"] == rank)).cast("long").alias(f"n_{kind}")
+              for rank, kind in enumerate(personal_data.PATTERNS)]
+    return found.select("doc_id", *counts, F.sha2(_span_list("base"), 256).alias("base_sha256"), _span_list("spans").alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one."""
+    vectors = read(spark, data_dir, "embeddings")
+    index = neighbours.build_index(vectors, keep=11)
+    return neighbours.search(index, vectors.where(F.col("vec_id") % 100 == 0), 10)
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Every conversation formatted for training and read back from the formatted text."""
+    return chat_template.digest(chat_template.format_turns(conversations))
