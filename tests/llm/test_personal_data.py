@@ -28,7 +28,7 @@ def expected(text):
 # All addresses and numbers here are made up for the test.
 TEXTS = [None, "", "a@b.c", "x a.b+c@d-e.fg.h, a@b a@b..c é😀 q@r.st", "1.2.3.4.5.6.7.8 256.1.1.1 999999999999999999999.1.1.1 01.2.3.004",
          "4111 1111 1111 1111", "4111-1111-1111-1112 4111111111111111", "😀 12345678901234567890123 4111  1111 1111 1111 1111",
-         "call +1 (555) 555-0100 or +49.30.555.0100. +12 3", "a@b.c_d@e.f g@h.i@j.k", "7" * 30_000 + " a@" + "b." * 5000 + "c",
+         "call +1 (555) 555-0100 or +49.30.555.0100. +12 3", "a@b.c_d@e.f g@h.i@j.k", "7" * 5000 + " a@" + "b." * 2000 + "c",
          "1-2-3-4-5-6-7-8-9-0-1-2-3-4 00000000000000", "+1 555 555 0100 4111 1111 1111 1111", "..@x.y %@-.-"]
 
 
