@@ -36,6 +36,7 @@ CONTEXT_SCHEMA = StructType([
     ])),
 ])
 
+DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 _INT_RANGE = 2 ** 31
 _LONG_RANGE = 2 ** 63
 
@@ -44,19 +45,26 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _closed(text: Column) -> Column:
+    """The text if it ends as an object does; the parser would ignore what follows one."""
+    return F.when(F.rtrim(text, F.lit(" \n\r\t")).endswith("}"), text)
+
+
 def payload(col: str | Column = "payload") -> Column:
     """The event payload as a struct of text fields (null when not an object)."""
-    return F.from_json(_col(col), PAYLOAD_SCHEMA)
+    return F.from_json(_closed(_col(col)), PAYLOAD_SCHEMA)
 
 
 def context(col: str | Column = "context") -> Column:
     """The event context as a struct of text fields (null when not an object)."""
-    return F.from_json(_col(col), CONTEXT_SCHEMA)
+    return F.from_json(_closed(_col(col)), CONTEXT_SCHEMA)
 
 
 def to_double(text: Column) -> Column:
     """A JSON number or numeric string as a double; null when not finite or unreadable."""
-    d = _try_cast(F.trim(text), "double")
+    number = F.trim(text)
+    # The cast alone also reads type suffixes and hexadecimal digits.
+    d = _try_cast(F.when(number.rlike(DECIMAL), number), "double")
     return F.when(F.isnan(d) | (F.abs(d) == float("inf")), F.lit(None).cast("double")).otherwise(d)
 
 

@@ -23,7 +23,7 @@ Rules
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.time import MAX_EVENT_MS, MIN_EVENT_MS, utc_parts
@@ -37,11 +37,14 @@ ISO_TIMESTAMP = (r"^(\d{4})-(\d{2})-(\d{2})"
                  r"([T ](\d{2})(:\d{2}(:\d{2}([.,]\d{1,9})?)?)?)?"
                  r"(Z|[+-]\d{2}(:?\d{2})?)?$")
 ISO_ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)$"
+# Follows a JSON text while it is parsed, to tell where the text ends.
+END_MARK = "end of text"
 BASE64_CHARS = r"[^A-Za-z0-9+/=]"
 # The base64 alphabet with its padding character.
 BASE64_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/="
 
 # Failure reasons of the record check, in the order they are tested.
+IP_ENTRY = r'"ip"\s*:\s*("[^"]*"?|[^,}\s]*)\s*,?'
 REASONS = ["bad_encoding", "bad_json", "missing_keys", "bad_platform", "bad_timestamp"]
 
 
@@ -92,8 +95,17 @@ def request_text(body: Column, is_base64: Column) -> Column:
 
 
 def parse_json(text: Column) -> Column:
-    """The text as a VARIANT; SQL null when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """The text as a VARIANT; SQL null when it is not exactly one valid JSON value.
+
+    Spark's parser stops after the first value and ignores what follows. The
+    text is therefore parsed as the first of two array elements, which fails
+    or gives another count where anything else stands beside the value. Of
+    repeated keys the last one counts, as in most JSON readers.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))), "$", "array<variant>")
+    whole = F.filter(F.array(pair), lambda p: (F.size(p) == 2) & (F.try_variant_get(p[1], "$", "string") == END_MARK))
+    return F.get(F.get(whole, 0), 0)
 
 
 def as_object(v: Column) -> Column:
@@ -121,6 +133,10 @@ def missing_keys(obj: Column) -> Column:
 
 def _iso_ms(s: Column) -> Column:
     """Epoch ms of an ISO-8601 string (offset honoured, none means UTC), else null."""
+    # The basic form without separators becomes the extended one; digits beyond nanoseconds are cut.
+    for pattern, extended in ((r"^(\d{4})(\d{2})(\d{2})(?=T|$)", "$1-$2-$3"), (r"T(\d{2})(\d{2})(\d{2})(?=\D|$)", "T$1:$2:$3"),
+                              (r"T(\d{2})(\d{2})(?=[Z+-]|$)", "T$1:$2"), (r"([.,]\d{9})\d+", "$1")):
+        s = F.regexp_replace(s, pattern, extended)
     m = s.rlike(ISO_TIMESTAMP)
     year = F.substring(s, 1, 4)
     zoned = F.when(s.rlike(ISO_ZONE), s).otherwise(F.concat(s, F.lit("Z")))
@@ -182,8 +198,10 @@ def strip_context_ip(ctx: Column) -> Column:
     kind = json_type(ctx)
     as_map = as_object(ctx)
     text = F.when(kind == "STRING", F.try_variant_get(ctx, "$", "string"))
-    inner = as_object(F.try_parse_json(text))
-    stripped_text = F.when(F.map_contains_key(inner, "ip"), F.to_json(_without_ip(inner))).otherwise(text)
+    inner = as_object(parse_json(text))
+    # Text that is no JSON object can still spell out an address; that entry is cut from it.
+    stripped_text = (F.when(F.map_contains_key(inner, "ip"), F.to_json(_without_ip(inner)))
+                     .when(inner.isNull(), F.regexp_replace(text, IP_ENTRY, "")).otherwise(text))
     return (F.when(as_map.isNotNull(), F.try_parse_json(F.to_json(_without_ip(as_map))))
             .when(kind == "STRING", stripped_text.cast("variant"))
             .otherwise(ctx))
@@ -193,7 +211,7 @@ def context_had_ip(ctx: Column) -> Column:
     kind = json_type(ctx)
     direct = F.map_contains_key(as_object(ctx), "ip")
     inner = F.map_contains_key(
-        as_object(F.try_parse_json(F.when(kind == "STRING", F.try_variant_get(ctx, "$", "string")))),
+        as_object(parse_json(F.when(kind == "STRING", F.try_variant_get(ctx, "$", "string")))),
         "ip")
     return F.coalesce(direct, F.lit(False)) | F.coalesce(inner, F.lit(False))
 

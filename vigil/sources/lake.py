@@ -22,6 +22,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 
 from vigil.functions.time import MS_PER_DAY, MS_PER_HOUR, as_date, floor_ms, utc_date
 from vigil.schema import DATA_COLUMNS, EVENTS_SCHEMA, PARTITION_COLUMNS
+from vigil.sources.publish import publish
 
 # Storage classes used by the lifecycle rules.
 STANDARD_IA = "STANDARD_IA"
@@ -198,9 +199,8 @@ def write_dead_letters(bad: DataFrame, path: str, time_col: str = "received_at",
                        kind_col: str = "reason", run_id: str | None = None) -> None:
     """Failed records as JSON lines under <kind>/year/month/day/hour of their delivery.
 
-    Without ``run_id`` the records are appended. With it they go under a
-    further ``run=<run_id>`` level written with dynamic partition overwrite,
-    so retrying a run replaces its own records and leaves other runs alone.
+    Without ``run_id`` the records are appended. With it they are published
+    once, so retrying a run adds nothing.
     """
     ms = F.unix_millis(F.col(time_col))
     d = utc_date(ms)
@@ -213,7 +213,7 @@ def write_dead_letters(bad: DataFrame, path: str, time_col: str = "received_at",
     if run_id is None:
         out.hint("rebalance", *keys).write.mode("append").partitionBy(*keys).json(path)
     else:
-        write_partitions(out.withColumn("run", F.lit(run_id)), path, keys + ["run"], fmt="json")
+        publish(out, path, keys, run_id, "json")
 
 
 def dead_letter_summary(dl: DataFrame) -> DataFrame:

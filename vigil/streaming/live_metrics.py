@@ -24,9 +24,10 @@ RESULT_SCHEMA = StructType([
     StructField("batch_id", LongType())])
 
 
-def read_event_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(EVENTS_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+def read_event_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stored events arriving in ``folder``; a micro-batch takes all waiting files unless limited."""
+    reader = spark.readStream.schema(EVENTS_SCHEMA)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
 def live_metrics(events: DataFrame, watermark: str = "2 hours", window: str = "1 hour",
