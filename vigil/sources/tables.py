@@ -43,7 +43,7 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df if current >= target else df.repartition(target)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread_small: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_small: bool = False) -> DataFrame:
     """Read one monitoring table of ``data_dir`` under its declared schema."""
     schema = TABLE_SCHEMAS.get(name)
     reader = spark.read
@@ -53,7 +53,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread_small: bool
     return spread(df) if spread_small else df
 
 
-def read_events(spark: SparkSession, data_dir: str, spread_small: bool = True) -> DataFrame:
+def read_events(spark: SparkSession, data_dir: str, spread_small: bool = False) -> DataFrame:
     """The stored event fact table ``rum_events``."""
     return read_table(spark, data_dir, "rum_events", spread_small)
 
