@@ -45,18 +45,20 @@ class Network:
     def score(self, words: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Scores of rows whose hashed words begin at ``first``."""
         count = np.diff(first)
-        pad = max(WIDTHS) - 1
-        # Neutral words between the texts keep a filter from spanning two of them.
+        pad = max(WIDTHS)
+        # Neutral words follow each text. Filters that begin after the first of them would reach the next text.
         at = np.arange(len(words)) + np.repeat(np.arange(len(count)) * pad, count)
         padded = np.zeros((len(words) + pad * len(count), PARTS), np.int64)
         padded[at] = self.rows[words]
         begin = first[:-1] + np.arange(len(count)) * pad
+        beyond = ((begin + count)[:, None] + np.arange(1, pad)).ravel()
         x = sum(self.embeddings[padded[:, k]] for k in range(PARTS))
         pooled = []
         for width, kernel, bias in zip(WIDTHS, self.filters, self.filter_bias):
             y = np.zeros((len(padded), kernel.shape[2]), np.float32)
             for k in range(width):
                 y[:len(padded) - k] += x[k:] @ kernel[k]
+            y[beyond] = -np.inf
             pooled.append(np.maximum(np.maximum.reduceat(y, begin) + bias, 0))
         return sigmoid(np.concatenate(pooled, 1) @ self.weights + self.bias)
 
