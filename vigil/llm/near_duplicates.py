@@ -8,9 +8,9 @@ that agree in a band of registers become candidates; the likelihood of the
 registers compared estimates their similarity; what may pass is confirmed on
 the full shingle sets.
 
-Within a band's bucket, documents are compared with a leader and not with each
-other. Buckets whose members are still apart get other leaders, until a round
-finds no more links.
+Within a band's bucket, documents are compared with a few leaders first, which
+joins large groups without comparing all their members. Buckets whose members
+are still apart get more leaders, until all that are apart have been compared.
 """
 
 from __future__ import annotations
@@ -157,8 +157,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         F.min("doc").alias("doc"), F.first("registers").alias("registers")), "classes")
     bands = F.array(*(F.xxhash64(F.lit(k), F.expr(f"substring(registers, {2 * ROWS * k + 1}, {2 * ROWS})"))
                       for k in range(REGISTERS // ROWS)))
-    entries = classes.where("doc IS NOT NULL").select("doc", F.explode(bands).alias("band"))
-    shared = entries.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    entries = classes.where("doc IS NOT NULL").select("doc", F.col("size").alias("n"), F.explode(bands).alias("band"))
+    shared = entries.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select("band")
     buckets = stored(entries.join(shared, "band", "left_semi"), "buckets")
     texts = docs.join(buckets.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     texts = stored(texts.select("doc_id", "text"), "candidate-texts")
@@ -169,29 +169,35 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         if components is not None:
             named = components.withColumnRenamed("component", "known")
             members = buckets.join(named, buckets.doc == named.node, "left").select(
-                "band", "doc", F.coalesce("known", "doc").alias("component"))
-        # The first leader is the smallest id, mostly the same in all bands; later ones differ by band and turn.
-        order = F.col("doc") if turn == 0 else F.xxhash64("doc", "band", F.lit(turn))
-        leaders = members.groupBy("band").agg(
-            F.min(F.struct(order.alias("order"), "doc", "component")).alias("leader"),
-            (F.min("component") != F.max("component")).alias("open")).where("open")
-        pairs = (members.join(leaders, "band").where("component != leader.component")
-                 .select(F.col("doc").alias("a"), F.col("leader.doc").alias("b")).distinct())
+                "band", "doc", "n", F.coalesce("known", "doc").alias("component"))
+        apart = members.groupBy("band").agg(F.count("*").alias("members"), F.min("doc").alias("least"), (
+            F.min("component") != F.max("component")).alias("open")).where("open").drop("open")
+        # Each turn has four times the leaders of the last, up to all members; the first has the smallest id alone.
+        leads = F.col("doc") == F.col("least")
+        if turn:
+            leads = F.pmod(F.xxhash64("doc", "band"), "members") < 4 ** turn
+        leaders = members.join(apart, "band").where(leads).select(
+            "band", F.col("doc").alias("leader"), F.col("n").alias("size"), F.col("component").alias("other"))
+        # Sets whose sizes differ too much can't overlap enough.
+        alike = 100 * F.least("n", "size") >= percent * F.greatest("n", "size")
+        pairs = (members.join(leaders, "band").where((F.col("component") != F.col("other")) & alike)
+                 .select(F.greatest("doc", "leader").alias("a"), F.least("doc", "leader").alias("b")).distinct())
         if turn == 0:
             # One leader each joins most of a large group, whose buckets then need no other.
             pairs = pairs.groupBy("a").agg(F.min("b").alias("b"))
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        most = apart.agg(F.max("members")).first()[0] or 0
         pairs = stored(pairs, "candidates")
-        links = stored(_confirmed(stored(_promising(pairs, classes, percent / 100 - MARGIN), "promising"),
-                                  texts, words, percent), "links")
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        if not links.limit(1).count():
-            if turn:
-                break
-        else:
-            found = links if found is None else found.unionByName(links)
-            components = connect(found)
+        if pairs.limit(1).count():
+            links = stored(_confirmed(stored(_promising(pairs, classes, percent / 100 - MARGIN), "promising"),
+                                      texts, words, percent), "links")
+            tried = pairs if tried is None else tried.unionByName(pairs)
+            if links.limit(1).count():
+                found = links if found is None else found.unionByName(links)
+                components = connect(found)
+        if turn and 4 ** turn >= most:
+            break
         turn += 1
     classes = classes.select(*same, "doc")
     if components is not None:
