@@ -29,7 +29,6 @@ def test_offender_stream_matches_batch(spark, tmp_path):
     # Made-up traffic: one address bursts, another stays under the limit.
     rows = [(i, base + dt.timedelta(seconds=i), "198.51.100.77", "ua", False, "[]") for i in range(12)]
     rows += [(100 + i, base + dt.timedelta(minutes=2 * i), "203.0.113.5", "ua", False, "[]") for i in range(6)]
-    rows += [(200, base + dt.timedelta(hours=2), "192.0.2.1", "ua", False, "[]")]
     src = str(tmp_path / "in")
     _requests(spark, rows).coalesce(1).write.parquet(src)
     stream = spark.readStream.schema(INGEST_REQUESTS_SCHEMA).parquet(src)
@@ -37,28 +36,30 @@ def test_offender_stream_matches_batch(spark, tmp_path):
     rate_limit.start_offender_stream(stream, sink, ckpt, limit=3, watermark="1 minute",
                                      available_now=True).awaitTermination()
     batch = rate_limit.rate_limit_offenders(_requests(spark, rows), limit=3)
-    streamed = spark.read.parquet(sink).select("source_ip", "window_start", "requests")
+    streamed = rate_limit.read_offenders(spark, sink)
     assert sorted(streamed.collect()) == sorted(batch.collect())
     assert {r.source_ip for r in batch.collect()} == {"198.51.100.77"}
 
 
-def test_stream_dedup_drops_resent_rows(spark, tmp_path):
+def test_stream_dedup_drops_resent_rows_and_keeps_late_ones(spark, tmp_path):
     row = ("s", "u", "d", 1775001600000, None, "action", "tap", '{"a": 1}', None, "ios",
            "2026", "04", "01", "00")
     other = row[:7] + ('{"a":1}',) + row[8:]  # same JSON, different text: kept apart
     untimed = row[:3] + (None,) + row[4:]
-    rows = [row, row, row, other, untimed]
+    late = row[:3] + (1775001600000 - 36_000_000,) + row[4:]  # from a phone that was offline for ten hours
     src = str(tmp_path / "in")
-    spark.createDataFrame([dict(zip(EVENTS_SCHEMA.fieldNames(), r)) for r in rows], EVENTS_SCHEMA) \
-        .coalesce(1).write.parquet(src)
-    stream = spark.readStream.schema(EVENTS_SCHEMA).parquet(src)
+    for rows in ([row, row, other, untimed], [row, late, late, untimed]):
+        spark.createDataFrame([dict(zip(EVENTS_SCHEMA.fieldNames(), r)) for r in rows], EVENTS_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(src)
+    stream = spark.readStream.schema(EVENTS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
     q = (dedup.drop_retries_stream(stream).writeStream.format("memory").queryName("dedup_test")
          .outputMode("append").trigger(availableNow=True).start())
     q.awaitTermination()
     out = spark.table("dedup_test")
-    assert out.count() == 3
+    assert out.count() == 4
     assert out.where(F.col("payload") == '{"a":1}').count() == 1
     assert out.where(F.col("timestamp").isNull()).count() == 1
+    assert out.where(F.col("timestamp") == late[3]).count() == 1
 
 
 def _event(ts, kind="action", name="tap", user="u1"):

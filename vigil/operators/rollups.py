@@ -26,36 +26,25 @@ def _with_ts(ev: DataFrame) -> DataFrame:
 def hourly_metrics(ev: DataFrame) -> DataFrame:
     """Per performance metric, platform and UTC hour: percentiles, count, errors, users.
 
-    One scan and one aggregation with two grouping sets: (metric, platform,
-    hour) for the percentiles and counts, and (platform, hour) for errors
-    and distinct users, which do not add up across metrics. A window over
-    the few aggregated rows of each platform and hour then copies the hour
-    totals onto the metric rows.
+    Errors and distinct users belong to the platform's hour and do not add up
+    across metrics. They are counted apart, without reading payloads, and
+    joined to the percentiles of each metric.
     """
-    perf = F.col("event_type") == "performance"
-    e = (_with_ts(ev).select(
-        "platform", floor_ms(F.col("timestamp"), MS_PER_HOUR).alias("period_start"),
-        F.when(perf, F.col("event_name")).alias("metric_name"), perf.alias("is_perf"),
-        (F.col("event_type") == "error").alias("is_error"), "user_id",
-        F.when(perf, J.to_double(J.payload("payload").getField("value"))).alias("value")))
-    agg = e.groupingSets(
-        [["metric_name", "platform", "period_start"], ["platform", "period_start"]],
-        "metric_name", "platform", "period_start").agg(
-        F.grouping("metric_name").alias("hour_total"),
-        F.percentile_approx("value", [0.5, 0.75, 0.95, 0.99], ACCURACY).alias("p"),
-        F.count_if(F.col("is_perf")).alias("count"),
-        F.count_if(F.col("is_error")).alias("errors"),
-        F.count_distinct("user_id").alias("users"))
-    hour = Window.partitionBy("platform", "period_start")
-    totals = agg.select(
-        "*", F.max(F.when(F.col("hour_total") == 1, F.col("errors"))).over(hour).alias("error_count"),
-        F.max(F.when(F.col("hour_total") == 1, F.col("users"))).over(hour).alias("active_users"))
-    rows = totals.where((F.col("hour_total") == 0) & F.col("metric_name").isNotNull())
+    e = _with_ts(ev).withColumn("period_start", floor_ms(F.col("timestamp"), MS_PER_HOUR))
+    metrics = (e.where((F.col("event_type") == "performance") & F.col("event_name").isNotNull())
+               .select(F.col("event_name").alias("metric_name"), "platform", "period_start",
+                       J.to_double(J.payload("payload").getField("value")).alias("value"))
+               .groupBy("metric_name", "platform", "period_start")
+               .agg(F.percentile_approx("value", [0.5, 0.75, 0.95, 0.99], ACCURACY).alias("p"),
+                    F.count(F.lit(1)).alias("count")))
+    hours = e.groupBy(F.col("platform").alias("on"), F.col("period_start").alias("hour")).agg(
+        F.count_if(F.col("event_type") == "error").alias("error_count"),
+        F.count_distinct("user_id").alias("active_users"))
+    rows = metrics.join(hours, F.col("platform").eqNullSafe(F.col("on")) & (F.col("period_start") == F.col("hour")))
     return rows.select(
         "metric_name", "platform", "period_start",
         *[F.col("p")[i].alias(n) for i, n in enumerate(["p50", "p75", "p95", "p99"])],
-        "count", F.coalesce("error_count", F.lit(0)).alias("error_count"),
-        F.coalesce("active_users", F.lit(0)).alias("active_users"),
+        "count", "error_count", "active_users",
         F.date_format(utc_date(F.col("period_start")), "yyyy-MM-dd").alias("dt"))
 
 

@@ -109,23 +109,28 @@ def vitals_by_page(ev: DataFrame, k: int = 20) -> DataFrame:
 
 
 def page_performance(ev: DataFrame, k: int = 20) -> DataFrame:
-    """Per page (null page is one group): traffic, sessions, vital p75s, errors, error share."""
-    c = J.context("context")
-    v = ev.select(c.getField("url").alias("page"), "session_id", "event_name", "event_type",
-                  payload_value().alias("value"))
+    """Per page (null page is one group): traffic, sessions, vital p75s, errors, error share.
+
+    Distinct sessions are counted apart from the percentiles, which would
+    otherwise be kept for every page and session.
+    """
+    page = J.context("context").getField("url").alias("page")
+    v = ev.select(page, "event_name", "event_type", payload_value().alias("value"))
     agg = v.groupBy("page").agg(
         F.count(F.lit(1)).alias("events"),
-        F.count_distinct("session_id").alias("sessions"),
         _p(_metric_value("lcp"), 0.75).alias("lcp_p75"),
         _p(_metric_value("cls"), 0.75).alias("cls_p75"),
         _p(_metric_value("inp"), 0.75).alias("inp_p75"),
         F.count_if(F.col("event_type") == "error").alias("errors"))
-    out = agg.select(
+    order = [F.desc("events"), F.asc_nulls_last("page")]
+    sessions = ev.select(page.alias("of_page"), "session_id").groupBy("of_page").agg(
+        F.count_distinct("session_id").alias("sessions"))
+    busiest = top_k(agg, order, k).join(sessions, F.col("page").eqNullSafe(F.col("of_page")))
+    return busiest.select(
         "page", "events", "sessions",
         F.round("lcp_p75", 0).alias("lcp_p75"), F.round("cls_p75", 3).alias("cls_p75"),
         F.round("inp_p75", 0).alias("inp_p75"), "errors",
-        F.round(100.0 * F.col("errors") / F.col("events"), 1).alias("error_pct"))
-    return top_k(out, [F.desc("events"), F.asc_nulls_last("page")], k)
+        F.round(100.0 * F.col("errors") / F.col("events"), 1).alias("error_pct")).orderBy(*order)
 
 
 def rate_vitals(ev: DataFrame) -> DataFrame:

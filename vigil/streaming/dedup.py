@@ -1,9 +1,9 @@
 """Dropping resent batches from an event stream.
 
 Clients resend whole batches when a delivery is not acknowledged, so the
-same event can arrive more than once. In a stream, exact copies are dropped
-while they fall within the watermark; the state therefore never holds more
-than one watermark delay of events.
+same event can arrive more than once. Copies follow each other closely in
+arrival, however old the events are: a phone that was offline sends events of
+past hours. State is therefore kept by time of arrival.
 """
 
 from __future__ import annotations
@@ -15,14 +15,10 @@ from vigil.schema import EVENT_COLUMNS
 
 
 def drop_retries_stream(events: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Streaming de-duplication of whole event rows within the watermark.
+    """Streaming de-duplication of whole event rows that arrive within ``delay`` of each other.
 
-    Rows without a timestamp cannot be placed in event time, so no bounded
-    state can hold them; they pass through unchanged rather than being lost.
+    No event is too old to pass, and events without a timestamp are
+    de-duplicated like others. The state holds the arrivals of one delay.
     """
-    timed = (events.where(F.col("timestamp").isNotNull())
-             .withColumn("ts", F.timestamp_millis("timestamp"))
-             .withWatermark("ts", delay)
-             .dropDuplicatesWithinWatermark(EVENT_COLUMNS).drop("ts"))
-    untimed = events.where(F.col("timestamp").isNull())
-    return timed.unionByName(untimed)
+    return (events.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", delay)
+            .dropDuplicatesWithinWatermark(EVENT_COLUMNS).drop("_arrived"))
