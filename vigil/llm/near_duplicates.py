@@ -10,7 +10,9 @@ the full shingle sets.
 
 Within a band's bucket, documents are compared with a few leaders first, which
 joins large groups without comparing all their members. Buckets whose members
-are still apart get more leaders, until all that are apart have been compared.
+are still apart get more leaders, until all that are apart have been compared or
+a round of many leaders links nothing new. The latter keeps a huge bucket of
+texts just below the threshold from costing the square of its size.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ REGISTERS, ROWS = 120, 4
 RATIO, LARGEST = 1.001, 20.0
 #: The estimate's standard error is 0.04 near the threshold; candidates this far below it are not confirmed.
 MARGIN = 0.2
+#: Rounds of leaders, each four times the last, before one without a new link may end the search.
+FULL_TURNS = 2
 
 _seeds = mix(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64))
 _FACTORS, _SHIFTS = (_seeds[:REGISTERS] >> np.uint64(32) | np.uint64(1)).astype(np.uint32), _seeds[REGISTERS:].astype(np.uint32)
@@ -188,15 +192,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         most = apart.agg(F.max("members")).first()[0] or 0
-        pairs = stored(pairs, "candidates")
+        pairs, linked = stored(pairs, "candidates"), False
         if pairs.limit(1).count():
             links = stored(_confirmed(stored(_promising(pairs, classes, percent / 100 - MARGIN), "promising"),
                                       texts, words, percent), "links")
             tried = pairs if tried is None else tried.unionByName(pairs)
-            if links.limit(1).count():
+            linked = links.limit(1).count() > 0
+            if linked:
                 found = links if found is None else found.unionByName(links)
                 components = connect(found)
-        if turn and 4 ** turn >= most:
+        if turn and 4 ** turn >= most or turn >= FULL_TURNS and not linked:
             break
         turn += 1
     classes = classes.select(*same, "doc")
