@@ -7,7 +7,7 @@ import os
 import duckdb
 
 TABLES = ["rum_events", "ingest_requests", "delivery_records", "dead_letters", "resource_timings",
-          "service_metrics", "service_logs", "lake_objects", "user_first_seen"]
+          "service_metrics", "service_logs", "lake_objects", "user_first_seen", "shop_orders"]
 
 
 def duck(folder):
