@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.time import utc_date
+from vigil.operators.fence import fence
+from vigil.operators.vitals import VITAL_LIMITS, payload_value
 
 #: Three whole numbers without leading zeros.
 RELEASE = r"^(0|[1-9][0-9]*)\.(0|[1-9][0-9]*)\.(0|[1-9][0-9]*)\z"
@@ -26,6 +28,25 @@ def purchase_conversion(ev: DataFrame, orders: DataFrame) -> DataFrame:
             .withColumn("conversion_rate", 100.0 * F.col("purchasing_sessions") / F.col("sessions")))
 
 
+def conversion_by_speed(ev: DataFrame, orders: DataFrame) -> DataFrame:
+    """Sessions by their mean page load (LCP) rating, and the share in percent with a completed order.
+
+    Clients resend batches, so a repeated row counts once. Sessions without a
+    readable load time are left out.
+    """
+    good, poor = VITAL_LIMITS["lcp"]
+    samples = fence(ev.where((F.col("event_type") == "performance") & (F.col("event_name") == "lcp")
+                             & F.col("session_id").isNotNull()).dropDuplicates()
+                    .select("session_id", payload_value().alias("value")))
+    speed = F.when(F.col("load_ms") <= good, "good").when(F.col("load_ms") <= poor, "needs-improvement").otherwise("poor")
+    sessions = (samples.where(F.col("value").isNotNull()).groupBy("session_id").agg(F.avg("value").alias("load_ms"))
+                .select("session_id", speed.alias("rating")))
+    buying = orders.where(F.col("status") == "completed").select("session_id", F.lit(True).alias("buys")).distinct()
+    return (sessions.join(buying, "session_id", "left").groupBy("rating")
+            .agg(F.count(F.lit(1)).alias("sessions"), F.count("buys").alias("purchasing_sessions"))
+            .withColumn("conversion_rate", 100.0 * F.col("purchasing_sessions") / F.col("sessions")))
+
+
 def release_health(ev: DataFrame) -> DataFrame:
     """Per mobile platform and app version: crash-free sessions, and the change from the release before.
 

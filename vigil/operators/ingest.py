@@ -280,6 +280,27 @@ def request_outcomes(req: DataFrame, parsed: DataFrame | None = None) -> DataFra
         F.lit(0).cast("bigint").alias("failed"), error.alias("error"))
 
 
+def delivery_outcomes(req: DataFrame, refused: DataFrame) -> DataFrame:
+    """HTTP outcome of each request once the delivery stream has answered.
+
+    ``refused`` names events by request_id and position. A request with any
+    refused event gets 207; an event reported twice counts once, and reports
+    that fit no event are ignored.
+    """
+    reports = refused.select(F.col("request_id").alias("of_request"), "position").distinct()
+    fits = (F.col("request_id") == F.col("of_request")) & (F.col("position") >= 0) & (F.col("position") < F.col("count"))
+    told = request_outcomes(req).drop("failed").join(reports, fits, "left")
+    failed = F.col("failed")
+    return (told.groupBy("request_id", "status", "count", "error").agg(F.count("position").alias("failed"))
+            .select("request_id", F.when(failed > 0, 207).otherwise(F.col("status")).cast("int").alias("status"),
+                    "count", "failed", "error"))
+
+
+def refused_events(req: DataFrame, refused: DataFrame) -> DataFrame:
+    """Each event that the delivery stream refused, once, as it was submitted."""
+    return unpack_requests(req).join(refused.select("request_id", "position").distinct(), ["request_id", "position"], "left_semi")
+
+
 def parsed_requests(req: DataFrame) -> DataFrame:
     """Requests with their body parsed once into a VARIANT column ``v``."""
     flagged = F.coalesce(F.col("is_base64"), F.lit(False))

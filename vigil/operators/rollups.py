@@ -170,3 +170,16 @@ def top_n_per_day(ev: DataFrame, k: int = 10) -> DataFrame:
     ranked = top_k_per_group(counted, ["date", "platform", "kind"],
                              [F.desc("events"), F.asc("value")], k, salt_col="value")
     return ranked.select("date", "platform", "kind", F.col("rank").cast("int"), "value", "events")
+
+
+def refreshed_days(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Totals per platform of every UTC day that ``new`` events touch, over stored and new events together."""
+    columns = ["platform", "session_id", "user_id", "event_type"]
+    day = utc_date(F.col("timestamp")).cast("string").alias("dt")
+    new = materialize(new.select(day, *columns, F.lit(True).alias("is_new")))
+    old = stored.where(F.col("timestamp").isNotNull()).select(day, *columns, F.lit(False).alias("is_new"))
+    both = old.join(new.select("dt").distinct(), "dt", "left_semi").unionByName(new)
+    return both.groupBy("dt", "platform").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if("is_new").alias("new_events"),
+        F.count_if(F.col("event_type") == "error").alias("errors"),
+        F.count_distinct("session_id").alias("sessions"), F.count_distinct("user_id").alias("users"))

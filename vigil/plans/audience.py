@@ -16,6 +16,10 @@ def release_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.release_health(read_events(spark, data_dir))
 
 
+def conversion_by_speed_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.conversion_by_speed(read_events(spark, data_dir), read_table(spark, data_dir, "shop_orders"))
+
+
 def weekly_retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.weekly_retention(read_events(spark, data_dir), read_table(spark, data_dir, "user_first_seen"))
 
@@ -32,6 +36,17 @@ SELECT a.day, count(*) AS sessions, count(b.session_id) AS purchasing_sessions,
 FROM a LEFT JOIN b ON a.day = b.day AND a.session_id = b.session_id GROUP BY a.day
 """
 
+CONVERSION_BY_SPEED_SQL = """
+WITH e AS (SELECT DISTINCT * FROM rum_events
+           WHERE event_type = 'performance' AND event_name = 'lcp' AND session_id IS NOT NULL),
+v AS (SELECT session_id, TRY_CAST(CASE WHEN json_valid(payload) THEN json_extract_string(payload, '$.value') END AS DOUBLE) AS x FROM e),
+s AS (SELECT session_id, avg(x) AS ms FROM v WHERE isfinite(x) GROUP BY 1),
+b AS (SELECT DISTINCT session_id AS buyer FROM shop_orders WHERE status = 'completed')
+SELECT CASE WHEN ms <= 2500 THEN 'good' WHEN ms <= 4000 THEN 'needs-improvement' ELSE 'poor' END AS rating,
+       count(*) AS sessions, count(buyer) AS purchasing_sessions, 100.0 * count(buyer) / count(*) AS conversion_rate
+FROM s LEFT JOIN b ON session_id = buyer GROUP BY 1
+"""
+
 WEEKLY_RETENTION_SQL = """
 WITH d AS (SELECT DISTINCT user_id, CAST(make_timestamp(timestamp * 1000) AS DATE) AS day FROM rum_events
            WHERE timestamp IS NOT NULL AND user_id != 'anonymous'),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.useragent import browser_name, os_name
-from vigil.operators import ingest
+from vigil.operators import geo, ingest
 from vigil.operators.resources import resource_events
 from vigil.sources.tables import read_events, read_table
 from vigil.streaming.rate_limit import REQUEST_LIMIT, rate_limit_offenders
@@ -20,6 +20,14 @@ def request_outcomes_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.request_outcomes(read_table(spark, data_dir, "ingest_requests"))
 
 
+def delivery_outcomes_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.delivery_outcomes(read_table(spark, data_dir, "ingest_requests"), read_table(spark, data_dir, "put_failures"))
+
+
+def geo_distribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo.geo_distribution(read_table(spark, data_dir, "ingest_requests"), read_table(spark, data_dir, "ip_networks"))
+
+
 def ingest_batch_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted events of every request, keyed by request id and position."""
     good, _ = ingest.ingest_requests(read_table(spark, data_dir, "ingest_requests"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigil.operators import rollups
+from vigil.operators import ingest, rollups
 from vigil.sources.tables import read_events, read_table
 
 
@@ -22,6 +22,12 @@ def first_seen_upsert_table(spark: SparkSession, data_dir: str) -> DataFrame:
                                      read_events(spark, data_dir))
 
 
+def refresh_rollups_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that newly delivered records touch, rebuilt from all their events."""
+    new, _ = ingest.record_events(read_table(spark, data_dir, "delivery_records"), ["record_id"])
+    return rollups.refreshed_days(read_events(spark, data_dir), new)
+
+
 def new_vs_returning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.new_vs_returning(read_events(spark, data_dir))
 
