@@ -58,3 +58,15 @@ def test_new_events_refresh_their_whole_day(spark):
     new, _ = ingest.record_events(spark.createDataFrame(data, "record_id string, data string"), ["record_id"])
     assert sorted(map(tuple, rollups.refreshed_days(old, new).collect())) == [
         ("2026-04-01", "ios", 1, 0, 0, 1, 0), ("2026-04-01", "web", 3, 2, 3, 2, 2)]
+
+
+def test_refreshing_again_changes_nothing(spark, tmp_path):
+    data = [(str(i), base64.b64encode(json.dumps(e).encode()).decode()) for i, e in enumerate([
+        event("a", kind="performance") | {"event_name": "lcp", "payload": {"value": 900}}, event("b"), {"x": 1}])]
+    records = spark.createDataFrame(data, "record_id string, data string").selectExpr("*", "timestamp '2026-04-01 00:00:00' AS arrived_at")
+    tables = ["raw", "aggregated/hourly", "aggregated/daily"]
+    seen = []
+    for _ in range(2):
+        pipeline.refresh_rollups_job(spark, records, str(tmp_path), "r1")
+        seen.append([sorted(map(str, spark.read.parquet(str(tmp_path / t)).collect())) for t in tables])
+    assert seen[0] == seen[1] and len(seen[0][0]) == 2 and len(seen[0][2]) == 1
