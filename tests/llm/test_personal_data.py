@@ -48,6 +48,16 @@ def test_contexts_of_seeds_reveal_other_identifiers(spark):
     assert {i: [tuple(s) for s in v] for i, v in extra.items()} == {50: [(14, 4, "context", 25)]}
 
 
+def test_confidence_reaches_contexts_without_seeds(spark):
+    """Made-up contact lines: the second context precedes no phone number, only identifiers that the first one precedes too."""
+    rows = [f"text. reach me: +1 555 555 {1000 + i}" for i in range(100)]
+    rows += [f"text. {context}: 0555-{i}" for context in ("reach me", "my line") for i in range(100, 120)]
+    rows += [f"text. my line: 0777-{i}" for i in range(3)] + [f"text. order number: 0888-{i}" for i in range(30)]
+    docs = spark.createDataFrame([(i, text, "", "") for i, text in enumerate(rows)], SCHEMA)
+    extra = {r.doc_id for r in find_personal_data(docs).collect() if len(r.spans) > len(r.base)}
+    assert extra == set(range(100, 143))
+
+
 def test_redaction(spark):
     docs = spark.createDataFrame([(1, "é a@b.c, 1.2.3.4!", "", ""), (2, "none", "", "")], SCHEMA)
     found = find_personal_data(docs).join(docs.select("doc_id", "text"), "doc_id").select("doc_id", redact(F.col("text"), F.col("spans")).alias("t"))

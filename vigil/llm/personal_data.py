@@ -30,8 +30,8 @@ FOUND = "context"
 _VALUE = r"(?<!\S)(?=(?:[^\s0-9]*+[0-9]){4})\S++"
 #: Characters before a value in which its context, the last two words, is looked for.
 _REACH = 80
-#: A context counts if its confidence and its number of different seeds reach these.
-CONFIDENCE, LEAST_SEEDS, ROUNDS = 0.8, 5, 3
+#: A context counts if its confidence reaches this after so many rounds.
+CONFIDENCE, ROUNDS = 0.8, 3
 
 _SPANS = "array<struct<start:int,end:int,value:string>>"
 
@@ -97,20 +97,21 @@ def trusted_contexts(places: DataFrame) -> DataFrame:
     """Contexts of high confidence from (context, value, seed) rows.
 
     A context is trusted as far as its different values are; a value that is
-    no seed, as far as the best of its contexts. Frequent pairs are merged
-    before anything is compared.
+    no seed, as far as the best of its contexts. Contexts without seeds join in
+    once they share a value with a context that is trusted at all. Frequent
+    pairs are merged before anything is compared.
     """
-    edges = places.where("context != ''").groupBy("context", F.xxhash64("value").alias("value")).agg(F.max("seed").alias("seed"))
-    # Contexts without a seed of their own can't reach the confidence needed.
-    seeded = edges.groupBy("context").agg(F.sum(F.col("seed").cast("long")).alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
-    edges = stored(edges.join(seeded, "context"), "context-values")
-    scored = edges.withColumn("trust", F.col("seed").cast("double"))
-    for turn in range(ROUNDS):
-        contexts = scored.groupBy("context").agg((F.sum("trust") / (F.count("*") + 1)).alias("confidence"))
-        if turn < ROUNDS - 1:
-            values = edges.join(contexts, "context").groupBy("value").agg(F.max("confidence").alias("best"))
-            scored = edges.join(values, "value").withColumn("trust", F.when(F.col("seed"), 1.0).otherwise(F.col("best")))
-    return contexts.where(F.col("confidence") >= CONFIDENCE).select("context")
+    edges = stored(places.where("context != ''").groupBy("context", F.xxhash64("value").alias("value")).agg(F.max("seed").alias("seed")),
+                   "context-values")
+    sizes = edges.groupBy("context").agg(F.count("*").alias("size"), F.count_if("seed").alias("seeds"))
+    reached = sizes.where("seeds > 0").select("context", (F.col("seeds") / (F.col("size") + 1)).alias("confidence"))
+    for _ in range(ROUNDS - 1):
+        values = edges.join(reached, "context").groupBy("value").agg(F.max("confidence").alias("trust"))
+        gained = edges.where("NOT seed").join(values, "value").groupBy("context").agg(F.sum("trust").alias("gained"))
+        trust = F.col("seeds") + F.coalesce("gained", F.lit(0.0))
+        reached = (sizes.join(gained, "context", "left").where(trust > 0)
+                   .select("context", (trust / (F.col("size") + 1)).alias("confidence")))
+    return reached.where(F.col("confidence") >= CONFIDENCE).select("context")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
