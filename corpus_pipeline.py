@@ -23,21 +23,24 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, that with the smallest id.
+    """Keep one row of each near-duplicate group, that with the smallest id.
 
-    Repeated rows of one id count once; rows without an id all stay.
+    Rows are told apart by a stored key, as ids may repeat or be missing. Texts
+    without words are in no group; of these, a row repeated with its id counts once.
     """
-    groups = near_duplicates.near_duplicates(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    nameless = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    kept = docs.withColumn("_nameless", nameless).join(copies, "doc_id", "left_anti")
-    return kept.dropDuplicates(["doc_id", "_nameless"]).select(*docs.columns)
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    grouped = (F.col("n_shingles") > 0) | F.col("doc_id").isNull()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row"))
+    kept = (rows.select("_row", "doc_id", F.xxhash64("text").alias("version")).join(groups, "_row")
+            .groupBy(F.when(grouped, F.col("component_id")).alias("group"), F.when(~grouped, F.col("doc_id")).alias("id"),
+                     F.when(~grouped, F.col("version")).alias("version")).agg(first.alias("first")).select("first._row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = decontamination.phrase_matches(docs, read(spark, data_dir, "benchmark"))
-    return docs.join(found.where(F.size("hits") > 0).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return decontamination.without_passages(docs, read(spark, data_dir, "benchmark"))
 
 
 def anonymous_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -32,10 +32,18 @@ def item_words(items: DataFrame) -> DataFrame:
             .where(F.size("terms") > 0).distinct().withColumn("copy", F.xxhash64("terms")))
 
 
+def _key() -> Column:
+    """A document's id, or a hash of its text if it has none.
+
+    Texts may share a key: what is found by key is compared with each text.
+    """
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+
+
 def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """Positional postings (term, doc_id, position) of the given distinct ``terms``, positions from 0."""
-    placed = docs.select("doc_id", F.posexplode(words(F.col("text"))).alias("position", "term"))
-    return placed.join(terms.select("term"), "term", "left_semi").select("term", "doc_id", "position")
+    """Distinct positional postings (term, doc, position) of the given distinct ``terms``, positions from 0."""
+    placed = docs.select(_key().alias("doc"), F.posexplode(words(F.col("text"))).alias("position", "term"))
+    return placed.join(terms.select("term"), "term", "left_semi").select("term", "doc", "position").distinct()
 
 
 def anchors(items: DataFrame, docs: DataFrame, window: int) -> DataFrame:
@@ -62,7 +70,7 @@ def anchors(items: DataFrame, docs: DataFrame, window: int) -> DataFrame:
 
 
 def candidates(index: DataFrame, wanted: DataFrame, slack: int = 0) -> DataFrame:
-    """(doc_id, item, copy, start) where both rare words of a window stand at their distance.
+    """(doc, item, copy, start) where both rare words of a window stand at their distance.
 
     ``start`` is where the item would begin in the document. With ``slack``,
     the second word may stand up to that many words off, which finds passages
@@ -73,9 +81,9 @@ def candidates(index: DataFrame, wanted: DataFrame, slack: int = 0) -> DataFrame
     expected = F.col("position") + F.col("gap")
     nearby = (held.where("second IS NOT NULL")
               .withColumn("at", F.explode(F.sequence(expected - slack, expected + slack))))
-    other = index.select(F.col("term").alias("second"), "doc_id", F.col("position").alias("at"))
-    both = nearby.join(other, ["second", "doc_id", "at"])
-    rows = ["doc_id", "item", "copy", (F.col("position") - F.col("place")).alias("start")]
+    other = index.select(F.col("term").alias("second"), "doc", F.col("position").alias("at"))
+    both = nearby.join(other, ["second", "doc", "at"])
+    rows = ["doc", "item", "copy", (F.col("position") - F.col("place")).alias("start")]
     return both.select(*rows).unionByName(single.select(*rows)).distinct()
 
 
@@ -84,7 +92,7 @@ def proximity_matches(docs: DataFrame, items: DataFrame, slack: int, window: int
     known = item_words(items)
     wanted = stored(anchors(known, docs, window), "anchors")
     terms = wanted.select(F.explode(F.array("first", "second")).alias("term")).dropna().distinct()
-    return candidates(stored(build_index(docs, terms), "postings"), wanted, slack).select("doc_id", "item").distinct()
+    return candidates(stored(build_index(docs, terms), "postings"), wanted, slack).select(F.col("doc").alias("doc_id"), "item").distinct()
 
 
 def phrase_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -93,16 +101,26 @@ def phrase_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> D
     Returns, for every row, ``doc_id``, ``words``, ``hits`` (0-based positions
     of hit words, rising) and ``items`` (ids, as strings, of the items found,
     sorted). An item of fewer words is one passage; an item or document
-    without words has none. Rows that repeat an id must repeat its text; rows
-    without an id match nothing.
+    without words has none. Each row is judged by its own text, also where ids
+    repeat or are missing.
     """
+    return _matched(docs, F.col("doc_id"), items, window).withColumnRenamed("row", "doc_id")
+
+
+def without_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The rows of ``docs`` whose text holds no passage of an item."""
+    return _matched(docs, F.struct(*docs.columns), items, window).where(F.size("hits") == 0).select("row.*")
+
+
+def _matched(docs: DataFrame, row: Column, items: DataFrame, window: int) -> DataFrame:
+    """(row, words, hits, items) of every document, where ``row`` is what to keep of it."""
     known = stored(item_words(items), "items")
     wanted = stored(anchors(known, docs, window), "anchors")
     terms = wanted.select(F.explode(F.array("first", "second")).alias("term")).dropna().distinct()
     index = stored(build_index(docs, terms), "postings")
     places = candidates(index, wanted).join(known, ["item", "copy"])
-    found = places.groupBy("doc_id").agg(F.collect_list(F.struct("item", "start", "terms")).alias("places"))
-    rows = docs.select("doc_id", words(F.col("text")).alias("words")).join(found, "doc_id", "left")
+    found = places.groupBy("doc").agg(F.collect_list(F.struct("item", "start", "terms")).alias("places"))
+    rows = docs.select(_key().alias("doc"), row.alias("row"), words(F.col("text")).alias("words")).join(found, "doc", "left")
 
     def runs(place: Column) -> Column:
         """Positions in the document where a passage of the item begins."""
@@ -116,5 +134,5 @@ def phrase_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> D
 
     matched = rows.withColumn("runs", F.flatten(F.transform("places", runs)))
     hits = F.array_sort(F.array_distinct(F.flatten(F.transform("runs", lambda r: F.sequence(r["from"], r["to"])))))
-    return matched.select("doc_id", "words", F.coalesce(hits, F.array().cast("array<int>")).alias("hits"),
+    return matched.select("row", "words", F.coalesce(hits, F.array().cast("array<int>")).alias("hits"),
                           F.coalesce(F.array_sort(F.array_distinct("runs.item")), F.array().cast("array<string>")).alias("items"))
