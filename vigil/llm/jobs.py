@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vigil.llm import (chat_template, decontamination, near_duplicates, neighbours, packing, personal_data, quality, repeats,
                        toxicity, url_rules)
+from vigil.llm.storage import stored
 from vigil.llm.training import in_fold, labelled_sample
 
 
@@ -32,17 +33,23 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                          "sequence_id", "offset")
 
 
-def _predictions(scored: DataFrame, held_out, threshold: float) -> DataFrame:
+def _predictions(scored: DataFrame, held_out, threshold: float, *more: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score",
-                         (F.col("score") >= threshold).cast("int").alias("predicted"))
+                         (F.col("score") >= threshold).cast("int").alias("predicted"), *more)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Toxicity of every document, by a network that never saw the held-out quarter."""
+    """Toxicity of every document, by a network that never saw the held-out quarter.
+
+    ``predicted`` has one threshold for all; ``toxic`` that of the document's
+    language, calibrated on the labels outside the held-out quarter.
+    """
     docs, held_out = read(spark, data_dir, "documents"), in_fold("doc_id", 4, 2)
     labels = read(spark, data_dir, "labels").where(~held_out)
     network = toxicity.train_on(labelled_sample(docs, labels, "toxic"))
-    return _predictions(toxicity.score_texts(docs, network), held_out, 0.3)
+    scored = stored(toxicity.score_texts(docs, network), "toxicity")
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label IN (0, 1)")
+    return _predictions(toxicity.flag(scored, toxicity.calibrate(scored.join(known, "doc_id"))), held_out, 0.3, "toxic")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
