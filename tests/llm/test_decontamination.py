@@ -1,6 +1,7 @@
 import random
 import re
 
+from vigil.llm import jobs
 from vigil.llm.decontamination import phrase_matches, proximity_matches
 
 DOCS = "doc_id long, text string, words string, item string"
@@ -53,6 +54,16 @@ def test_proximity_allows_words_put_in(spark):
     assert near(0) == set() and near(1) == {1}
 
 
+def test_overlap_counts_passages_with_a_word_put_in(spark, tmp_path):
+    """Invented passages; two rows share an id."""
+    passage = [f"word{i}" for i in range(10)]
+    docs = [(1, " ".join(passage[:1] + ["new"] + passage[1:])), (1, "other text"), (None, " ".join(passage))]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(9, " ".join(passage))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = jobs.benchmark_overlap(spark, str(tmp_path)).collect()
+    assert sorted((r.n_words, r.n_hit, r.n_near) for r in found) == [(2, 0, 0), (10, 10, 1), (11, 0, 1)]
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a b", "", "")], DOCS), spark.createDataFrame([(1, "a b", "")], ITEMS)
     assert phrase_matches(docs.limit(0), items).count() == 0

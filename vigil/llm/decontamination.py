@@ -69,42 +69,37 @@ def anchors(items: DataFrame, docs: DataFrame, window: int) -> DataFrame:
     return rare.where("n > 0").select("item", "copy", "first", "second", "place", "gap").distinct()
 
 
-def candidates(index: DataFrame, wanted: DataFrame, slack: int = 0) -> DataFrame:
-    """(doc, item, copy, start) where both rare words of a window stand at their distance.
+def rare_pairs(index: DataFrame, wanted: DataFrame, slack: int) -> DataFrame:
+    """``wanted`` with each doc, ``position`` and ``at`` where both rare words stand.
 
-    ``start`` is where the item would begin in the document. With ``slack``,
-    the second word may stand up to that many words off, which finds passages
-    with words put in or left out.
+    With ``slack``, the second word may stand up to that many words off, which
+    finds passages with words put in or left out.
     """
     held = index.withColumnRenamed("term", "first").join(wanted, "first")
-    single = held.where("second IS NULL")
+    single = held.where("second IS NULL").withColumn("at", F.col("position"))
     expected = F.col("position") + F.col("gap")
     nearby = (held.where("second IS NOT NULL")
               .withColumn("at", F.explode(F.sequence(expected - slack, expected + slack))))
     other = index.select(F.col("term").alias("second"), "doc", F.col("position").alias("at"))
-    both = nearby.join(other, ["second", "doc", "at"])
-    rows = ["doc", "item", "copy", (F.col("position") - F.col("place")).alias("start")]
-    return both.select(*rows).unionByName(single.select(*rows)).distinct()
+    return nearby.join(other, ["second", "doc", "at"]).unionByName(single)
 
 
 def proximity_matches(docs: DataFrame, items: DataFrame, slack: int, window: int = WINDOW) -> DataFrame:
     """(doc_id, item) where the two rarest words of some window stand within ``slack`` of their distance."""
-    known = item_words(items)
-    wanted = stored(anchors(known, docs, window), "anchors")
-    terms = wanted.select(F.explode(F.array("first", "second")).alias("term")).dropna().distinct()
-    return candidates(stored(build_index(docs, terms), "postings"), wanted, slack).select(F.col("doc").alias("doc_id"), "item").distinct()
+    return phrase_matches(docs, items, window, slack).select("doc_id", F.explode("near").alias("item")).distinct()
 
 
-def phrase_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+def phrase_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack: int | None = None) -> DataFrame:
     """Words of each document that lie in a passage of ``window`` consecutive words of an item.
 
     Returns, for every row, ``doc_id``, ``words``, ``hits`` (0-based positions
     of hit words, rising) and ``items`` (ids, as strings, of the items found,
     sorted). An item of fewer words is one passage; an item or document
     without words has none. Each row is judged by its own text, also where ids
-    repeat or are missing.
+    repeat or are missing. With ``slack``, ``near`` has the items of which the
+    two rarest words of some window stand within ``slack`` of their distance.
     """
-    return _matched(docs, F.col("doc_id"), items, window).withColumnRenamed("row", "doc_id")
+    return _matched(docs, F.col("doc_id"), items, window, slack).withColumnRenamed("row", "doc_id")
 
 
 def without_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -112,15 +107,24 @@ def without_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) ->
     return _matched(docs, F.struct(*docs.columns), items, window).where(F.size("hits") == 0).select("row.*")
 
 
-def _matched(docs: DataFrame, row: Column, items: DataFrame, window: int) -> DataFrame:
-    """(row, words, hits, items) of every document, where ``row`` is what to keep of it."""
+def _matched(docs: DataFrame, row: Column, items: DataFrame, window: int, slack: int | None = None) -> DataFrame:
+    """(row, words, hits, items) and, with ``slack``, near, of every document, where ``row`` is what to keep of it."""
     known = stored(item_words(items), "items")
     wanted = stored(anchors(known, docs, window), "anchors")
     terms = wanted.select(F.explode(F.array("first", "second")).alias("term")).dropna().distinct()
     index = stored(build_index(docs, terms), "postings")
-    places = candidates(index, wanted).join(known, ["item", "copy"])
+    starts = rare_pairs(index, wanted, 0).select("doc", "item", "copy", (F.col("position") - F.col("place")).alias("start")).distinct()
+    places = starts.join(known, ["item", "copy"])
     found = places.groupBy("doc").agg(F.collect_list(F.struct("item", "start", "terms")).alias("places"))
     rows = docs.select(_key().alias("doc"), row.alias("row"), words(F.col("text")).alias("words")).join(found, "doc", "left")
+    near = []
+    if slack is not None:
+        pairs = rare_pairs(index, wanted, slack).groupBy("doc").agg(
+            F.collect_set(F.struct("item", "first", "position", "second", "at")).alias("pairs"))
+        rows = rows.join(pairs, "doc", "left")
+        stands = lambda p: (F.get("words", p["position"]) == p["first"]) & (p["second"].isNull() | (F.get("words", p["at"]) == p["second"]))
+        near = [F.coalesce(F.array_sort(F.array_distinct(F.transform(F.filter("pairs", stands), lambda p: p["item"]))),
+                           F.array().cast("array<string>")).alias("near")]
 
     def runs(place: Column) -> Column:
         """Positions in the document where a passage of the item begins."""
@@ -135,4 +139,4 @@ def _matched(docs: DataFrame, row: Column, items: DataFrame, window: int) -> Dat
     matched = rows.withColumn("runs", F.flatten(F.transform("places", runs)))
     hits = F.array_sort(F.array_distinct(F.flatten(F.transform("runs", lambda r: F.sequence(r["from"], r["to"])))))
     return matched.select("row", "words", F.coalesce(hits, F.array().cast("array<int>")).alias("hits"),
-                          F.coalesce(F.array_sort(F.array_distinct("runs.item")), F.array().cast("array<string>")).alias("items"))
+                          F.coalesce(F.array_sort(F.array_distinct("runs.item")), F.array().cast("array<string>")).alias("items"), *near)

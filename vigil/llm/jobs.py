@@ -85,12 +85,15 @@ def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document lie in ten-word passages of the benchmark, and of which items."""
-    found = decontamination.phrase_matches(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    """How many words of every document lie in ten-word passages of the benchmark, and of which items.
+
+    ``n_near`` also counts items with up to two words put in or left out between a passage's rarest words.
+    """
+    found = decontamination.phrase_matches(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), slack=2)
     return found.select(
         "doc_id", F.size("words").cast("long").alias("n_words"), F.size("hits").cast("long").alias("n_hit"),
         F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-        (F.size("hits") > 0).alias("contaminated"))
+        (F.size("hits") > 0).alias("contaminated"), F.size("near").cast("long").alias("n_near"))
 
 
 def _span_list(spans: str):
