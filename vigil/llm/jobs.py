@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import (chat_template, decontamination, near_duplicates, neighbours, packing, personal_data, quality, repeats,
-                       toxicity, url_rules)
+from vigil.llm import (byte_pairs, chat_template, decontamination, manifest, near_duplicates, neighbours, packing,
+                       periodic_runs, personal_data, quality, repeats, toxicity, url_rules)
 from vigil.llm.storage import stored
 from vigil.llm.training import in_fold, labelled_sample
 
@@ -118,3 +118,35 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Every conversation formatted for training and read back from the formatted text."""
     return chat_template.digest(chat_template.format_turns(conversations))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """How many periodic runs every text has, the longest one, and what is left of the text without them."""
+    found = periodic_runs.collapse_runs(docs)
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"),
+                                                                 (-r["period"]).alias("period"))))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.floor(-1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def checked_manifest(docs: DataFrame, received: str) -> DataFrame:
+    """The manifest of all documents, and whether each row's ``received`` hash leads to its root."""
+    made = manifest.build_manifest(docs, keep=(received,)).withColumn("folded_root", manifest.folded_root(received, "proof"))
+    return made.select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.sibling_hashes("proof"), 256).alias("proof_sha256"),
+                       "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def byte_pair_ids(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Every document encoded to token ids and decoded again, as digests.
+
+    ``ranks_path`` is a file of ranked tokens, by default the one for many
+    languages in the folder that TOKENIZER_DIR names.
+    """
+    ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    both = byte_pairs.decode_ids(byte_pairs.encode_texts(read(spark, data_dir, "documents"), ranks_path), ranks_path)
+    return both.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
