@@ -60,6 +60,12 @@ def context(col: str | Column = "context") -> Column:
     return F.from_json(_closed(_col(col)), CONTEXT_SCHEMA)
 
 
+def string_at(col: str | Column, key: str) -> Column:
+    """The value of a top-level key if it is a JSON string; null for numbers, objects and missing keys."""
+    value = F.from_json(_closed(_col(col)), f"`{key}` variant").getField(key)
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
 def to_double(text: Column) -> Column:
     """A JSON number or numeric string as a double; null when not finite or unreadable."""
     number = F.trim(text)
