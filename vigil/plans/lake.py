@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.operators.search import find_events
 from vigil.sources import lake
 from vigil.sources.tables import read_events, read_table, table_path
 
@@ -43,6 +44,11 @@ def select_raw_session(spark: SparkSession, data_dir: str, session_id: str | Non
     return out.limit(limit) if limit is not None else out
 
 
+def find_raw_events(spark: SparkSession, data_dir: str, condition: str = "event_type = 'error'") -> DataFrame:
+    """Stored and failed events that fit any SQL condition over the envelope fields."""
+    return find_events(read_events(spark, data_dir), read_table(spark, data_dir, "dead_letters"), condition)
+
+
 # -- check SQL (DuckDB) ----------------------------------------------------------
 
 DEAD_LETTER_SUMMARY_SQL = """
