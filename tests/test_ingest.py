@@ -1,3 +1,4 @@
+import base64
 import json
 
 import pytest
@@ -232,3 +233,22 @@ def test_base64_spellings_match_model(spark):
     df = spark.createDataFrame([(b,) for b in ODD_BASE64], "b string")
     for r in df.select("b", ingest.decode_base64_text(F.col("b")).alias("t")).collect():
         assert r.t == M.decode(r.b), r.b
+
+
+def test_other_contexts_are_unchanged(spark):
+    """Texts and arrays that mention an ip entry are not addresses of the client."""
+    given = ['see "ip": 5 here', '[{"ip":"1.2.3.4"}]', [{"ip": 1}], 7]
+    data = [(str(i), base64.b64encode(json.dumps({"context": c}).encode()).decode()) for i, c in enumerate(given)]
+    rows = sorted(ingest.strip_ip(spark.createDataFrame(data, "record_id string, data string")).collect())
+    assert [json.loads(r.event)["context"] for r in rows] == given and not any(r.had_ip for r in rows)
+
+
+def test_rejected_and_refused_events_keep_their_text(spark):
+    events = ['{"timestamp": 1.50, "b": 1, "a": 1e3, "b": 2}', ' [1, "],"]', '"x"', '{"é" : "\\u00e9 ]"}']
+    bodies = ["[" + " ,\n".join(events) + "] ", events[0], "[]", "[1", "7"]
+    rows = [(i, None, False, b) for i, b in enumerate(bodies)] + [(9, None, True, base64.b64encode(bodies[0].encode()).decode())]
+    req = spark.createDataFrame(rows, "request_id long, received_at timestamp, is_base64 boolean, body string")
+    sent = {(i, p): e.strip() for i in (0, 9) for p, e in enumerate(events)} | {(1, 0): events[0], (4, 0): "7"}
+    assert {(r.request_id, r.position): r.raw for r in ingest.ingest_requests(req)[1].collect()} == sent
+    refused = spark.createDataFrame([(0, 0), (0, 0), (9, 3), (3, 0), (0, 44)], "request_id long, position int")
+    assert {(r.request_id, r.position): r.element for r in ingest.refused_events(req, refused).collect()} == {k: sent[k] for k in [(0, 0), (9, 3)]}

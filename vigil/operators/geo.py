@@ -38,18 +38,29 @@ def address_countries(addresses: DataFrame, networks: DataFrame) -> DataFrame:
             .agg(F.max(F.struct("bits", "country"))["country"].alias("country")))
 
 
-def geo_distribution(requests: DataFrame, networks: DataFrame) -> DataFrame:
-    """Events, sessions and users per UTC date, platform and country; no address is kept."""
+def located_events(requests: DataFrame, networks: DataFrame) -> DataFrame:
+    """Date, platform, country, session and user of every accepted event; no address is kept."""
     events, _ = ingest.ingest_requests(requests)
     countries = (requests.select("request_id", "source_ip").join(address_countries(requests, networks), "source_ip")
                  .select("request_id", "country"))
-    return (events.join(countries, "request_id", "left")
-            .groupBy(utc_date(F.col("timestamp")).cast("string").alias("date"), "platform",
-                     F.coalesce("country", F.lit("unknown")).alias("country"))
+    return events.join(countries, "request_id", "left").select(
+        utc_date(F.col("timestamp")).cast("string").alias("date"), "platform",
+        F.coalesce("country", F.lit("unknown")).alias("country"), "session_id", "user_id")
+
+
+def geo_distribution(requests: DataFrame, networks: DataFrame) -> DataFrame:
+    """Events, sessions and users per UTC date, platform and country."""
+    return (located_events(requests, networks).groupBy("date", "platform", "country")
             .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("session_id").alias("sessions"),
                  F.count_distinct("user_id").alias("users")))
 
 
+def session_countries(requests: DataFrame, networks: DataFrame) -> DataFrame:
+    """Each session's countries per date and platform, once each; kept so that later days can be counted again."""
+    located = located_events(requests, networks).where(F.col("session_id").isNotNull())
+    return located.select("date", "platform", "country", "session_id").distinct()
+
+
 def sessions_by_country(distribution: DataFrame) -> DataFrame:
     """The daily summary's ``geo_distribution``: per date and platform, a JSON object of sessions by country."""
     counts = F.map_from_entries(F.array_sort(F.collect_list(F.struct("country", "sessions"))))

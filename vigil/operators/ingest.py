@@ -4,7 +4,8 @@ Everything runs inside Spark SQL expressions on the ``VARIANT`` type: bodies
 are parsed once with ``try_parse_json``, arrays are exploded with their
 positions, envelope keys are checked on a ``map<string, variant>`` view of
 each candidate, and IP addresses are removed with ``map_filter`` before the
-event is rendered back to JSON text. No Python runs per row.
+event is rendered back to JSON text. Python runs only to cut rejected and refused
+events out of their requests as they were sent.
 
 Rules
 -----
@@ -23,6 +24,10 @@ Rules
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,8 +48,9 @@ BASE64_CHARS = r"[^A-Za-z0-9+/=]"
 # The base64 alphabet with its padding character.
 BASE64_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/="
 
+# An address spelled out as an ``ip`` entry in text that is no JSON object.
+IP_ENTRY = r'"ip"\s*:\s*"?([0-9]{1,3}(\.[0-9]{1,3}){3}|[0-9A-Fa-f]*:[0-9A-Fa-f:.]*)"?\s*,?'
 # Failure reasons of the record check, in the order they are tested.
-IP_ENTRY = r'"ip"\s*:\s*("[^"]*"?|[^,}\s]*)\s*,?'
 REASONS = ["bad_encoding", "bad_json", "missing_keys", "bad_platform", "bad_timestamp"]
 
 
@@ -193,15 +199,18 @@ def _without_ip(m: Column) -> Column:
     return F.map_filter(m, lambda k, _: k != "ip")
 
 
-def strip_context_ip(ctx: Column) -> Column:
-    """The context VARIANT without ``ip``; a string holding an object stays a string."""
+def strip_context_ip(ctx: Column, cut_text: bool = False) -> Column:
+    """The context VARIANT without ``ip``; a string holding an object stays a string.
+
+    Any other context is unchanged. With ``cut_text``, addresses that other
+    text spells out as an ``ip`` entry are cut from it, so that none is stored.
+    """
     kind = json_type(ctx)
     as_map = as_object(ctx)
     text = F.when(kind == "STRING", F.try_variant_get(ctx, "$", "string"))
     inner = as_object(parse_json(text))
-    # Text that is no JSON object can still spell out an address; that entry is cut from it.
-    stripped_text = (F.when(F.map_contains_key(inner, "ip"), F.to_json(_without_ip(inner)))
-                     .when(inner.isNull(), F.regexp_replace(text, IP_ENTRY, "")).otherwise(text))
+    stripped_text = F.when(F.map_contains_key(inner, "ip"), F.to_json(_without_ip(inner))).when(
+        inner.isNull() & F.lit(cut_text), F.regexp_replace(text, IP_ENTRY, "")).otherwise(text)
     return (F.when(as_map.isNotNull(), F.try_parse_json(F.to_json(_without_ip(as_map))))
             .when(kind == "STRING", stripped_text.cast("variant"))
             .otherwise(ctx))
@@ -298,16 +307,63 @@ def delivery_outcomes(req: DataFrame, refused: DataFrame) -> DataFrame:
 
 def refused_events(req: DataFrame, refused: DataFrame) -> DataFrame:
     """Each event that the delivery stream refused, once, as it was submitted."""
-    return unpack_requests(req).join(refused.select("request_id", "position").distinct(), ["request_id", "position"], "left_semi")
+    events = unpack_requests(req).join(refused.select("request_id", "position").distinct(), ["request_id", "position"], "left_semi")
+    return with_original_text(events, "element", req).select("request_id", "position", "received_at", "element")
+
+
+def element_texts(body: str | None) -> list[str]:
+    """The text of each element of a JSON array exactly as sent; any other JSON value is one element."""
+    text = (body or "").strip(" \t\r\n")
+    if not text.startswith("["):
+        return [text]
+    texts, at, read = [], 1, json.JSONDecoder().raw_decode
+    while True:
+        while text[at] in " \t\r\n,":
+            at += 1
+        if text[at] == "]":
+            return texts
+        _, end = read(text, at)
+        texts.append(text[at:end])
+        at = end
+
+
+def with_original_text(elements: DataFrame, column: str, req: DataFrame) -> DataFrame:
+    """Replace ``column`` by what the client sent at (request_id, position).
+
+    Spark renders parsed JSON anew, which loses repeated keys and the spelling
+    of numbers. Only the requests of the given elements are read again, one
+    at a time in Python; where they can't be, ``column`` stays as it is.
+    """
+    wanted = elements.groupBy("request_id").agg(F.collect_set("position").alias("positions"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for request_id, text, positions in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                try:
+                    texts = element_texts(text)
+                except (ValueError, IndexError, RecursionError):
+                    continue
+                found += [(request_id, p, texts[p]) for p in positions if p < len(texts)]
+            columns = list(zip(*found)) or [()] * 3
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int32(), pa.string()))], names=["request_id", "position", "_sent"])
+
+    texts = (_with_body_text(req).select("request_id", "_text").join(wanted, "request_id").select("request_id", "_text", "positions")
+             .mapInArrow(cut, "request_id long, position int, _sent string"))
+    return (elements.join(texts, ["request_id", "position"], "left")
+            .withColumn(column, F.coalesce("_sent", column)).drop("_sent"))
+
+
+def _with_body_text(req: DataFrame) -> DataFrame:
+    """Requests with the ``_text`` of their body, decoded where it came as base64."""
+    flagged = F.coalesce(F.col("is_base64"), F.lit(False))
+    staged = with_decoded_base64(req.withColumn("_encoded", F.when(flagged, F.col("body"))), "_encoded", "_decoded")
+    return staged.withColumn("_text", F.when(flagged, F.col("_decoded")).otherwise(F.col("body"))).drop("_encoded", "_decoded")
 
 
 def parsed_requests(req: DataFrame) -> DataFrame:
     """Requests with their body parsed once into a VARIANT column ``v``."""
-    flagged = F.coalesce(F.col("is_base64"), F.lit(False))
-    staged = with_decoded_base64(req.withColumn("_encoded", F.when(flagged, F.col("body"))),
-                                 "_encoded", "_decoded")
-    text = F.when(flagged, F.col("_decoded")).otherwise(F.col("body"))
-    return fence(staged.withColumn("v", parse_json(text)).drop("_encoded", "_decoded"))
+    return fence(_with_body_text(req).withColumn("v", parse_json(F.col("_text"))).drop("_text"))
 
 
 def request_candidates(req: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
@@ -324,7 +380,7 @@ EVENT_OUTPUT = ["session_id", "user_id", "device_id", "timestamp", "app_version"
 
 
 def _with_clean_context(df: DataFrame) -> DataFrame:
-    return df.withColumn("_ctx", strip_context_ip(F.col("obj").getItem("context")))
+    return df.withColumn("_ctx", strip_context_ip(F.col("obj").getItem("context"), cut_text=True))
 
 
 def accepted_events(cands: DataFrame, keys: list[str]) -> DataFrame:
@@ -343,7 +399,7 @@ def ingest_requests(req: DataFrame) -> tuple[DataFrame, DataFrame]:
     cands = request_candidates(req)
     good = accepted_events(cands, ["request_id", "position"])
     bad = rejected_candidates(cands, ["request_id", "position"], F.to_json("e"), "received_at")
-    return good, bad
+    return good, with_original_text(bad, "raw", req).select(*bad.columns)
 
 
 # -- delivery-record level -----------------------------------------------------------

@@ -149,8 +149,13 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def current_snapshot(spark: SparkSession, base: str) -> str | None:
-    """The newest complete snapshot folder below ``base``, if any.
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def current_snapshot(spark: SparkSession, base: str, before: str | None = None) -> str | None:
+    """The newest complete snapshot folder below ``base``, if any, optionally among those before an id.
 
     A snapshot is complete once Spark's commit has written its ``_SUCCESS``
     marker, which happens after every data file is in place; readers never
@@ -164,7 +169,7 @@ def current_snapshot(spark: SparkSession, base: str) -> str | None:
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(SNAPSHOT_PREFIX):
             marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
+            if fs.exists(marker) and (before is None or name < SNAPSHOT_PREFIX + before):
                 done.append(name)
     return f"{base.rstrip('/')}/{max(done)}" if done else None
 
