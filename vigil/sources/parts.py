@@ -35,10 +35,14 @@ def _parts(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFram
     return spark.read.schema(schema).parquet(folder), folder.rsplit(SNAPSHOT_PREFIX, 1)[1], parts
 
 
-def read_parts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Summaries of every run so far; those of one group still have to be merged."""
+def read_parts(spark: SparkSession, path: str, schema: StructType, before: str | None = None) -> DataFrame:
+    """Summaries of every run so far, or of those before a run that is not folded yet.
+
+    Those of one group still have to be merged.
+    """
     folded, last, parts = _parts(spark, path, schema)
-    newer = parts.where(F.col("run") > last).drop("run")
+    newer = parts.where(F.col("run") > last)
+    newer = (newer if before is None else newer.where(F.col("run") < before)).drop("run")
     return newer if folded is None else folded.unionByName(newer)
 
 
