@@ -2,7 +2,7 @@ import random
 import re
 
 from vigil.llm import jobs
-from vigil.llm.decontamination import phrase_matches, proximity_matches
+from vigil.llm.decontamination import phrase_matches, proximity_matches, without_passages
 
 DOCS = "doc_id long, text string, words string, item string"
 ITEMS = "item_id long, text string, terms string"
@@ -68,3 +68,14 @@ def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a b", "", "")], DOCS), spark.createDataFrame([(1, "a b", "")], ITEMS)
     assert phrase_matches(docs.limit(0), items).count() == 0
     assert phrase_matches(docs, items.limit(0)).first().hits == []
+
+
+def test_without_passages_keeps_every_other_row(spark):
+    passage = " ".join(f"w{i}" for i in range(12))
+    texts = [(1, f"a {passage} b"), (1, "clean text"), (None, passage), (None, "w1 w2 w3 w4"), (2, None), (3, ""), (4, " ".join(passage.split()[::-1])), (5, "clean text"), (5, "clean text")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in texts], "doc_id long, text string, version string")
+    items = spark.createDataFrame([("i", passage), ("none", None)], "item_id string, text string")
+    kept = without_passages(docs, items)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, kept.collect())) == sorted(str(r) for r in docs.collect() if passage not in (r.text or ""))
+    assert without_passages(docs, items.limit(0)).count() == len(texts) and without_passages(docs.limit(0), items).count() == 0

@@ -103,17 +103,33 @@ def phrase_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW, slac
 
 
 def without_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The rows of ``docs`` whose text holds no passage of an item."""
-    return _matched(docs, F.struct(*docs.columns), items, window).where(F.size("hits") == 0).select("row.*")
+    """The rows of ``docs`` whose text holds no passage of an item.
+
+    Only texts that hold the rarest words of a passage at their distance are
+    compared in full; what is found is then taken out by key.
+    """
+    version = F.xxhash64("text")
+    compared = _matched(docs, F.struct(_key().alias("_doc"), version.alias("_version")), items, window, candidates_only=True)
+    hit = stored(compared.where(F.size("hits") > 0).select("row.*").distinct(), "hits")
+    return docs.join(hit, (_key() == hit["_doc"]) & (version == hit["_version"]), "left_anti")
 
 
-def _matched(docs: DataFrame, row: Column, items: DataFrame, window: int, slack: int | None = None) -> DataFrame:
-    """(row, words, hits, items) and, with ``slack``, near, of every document, where ``row`` is what to keep of it."""
+def _matched(docs: DataFrame, row: Column, items: DataFrame, window: int, slack: int | None = None,
+             candidates_only: bool = False) -> DataFrame:
+    """(row, words, hits, items) and, with ``slack``, near, of every document, where ``row`` is what to keep of it.
+
+    With ``candidates_only``, documents that can't hold a passage are left out.
+    """
     known = stored(item_words(items), "items")
     wanted = stored(anchors(known, docs, window), "anchors")
     terms = wanted.select(F.explode(F.array("first", "second")).alias("term")).dropna().distinct()
     index = stored(build_index(docs, terms), "postings")
     starts = rare_pairs(index, wanted, 0).select("doc", "item", "copy", (F.col("position") - F.col("place")).alias("start")).distinct()
+    if candidates_only:
+        starts = stored(starts, "starts")
+        # The stored table's size is known, so Spark moves it, and not the texts, while it is small.
+        candidates = stored(starts.select(F.col("doc").alias("_candidate")).distinct(), "candidates")
+        docs = docs.join(candidates, _key() == F.col("_candidate"), "left_semi")
     places = starts.join(known, ["item", "copy"])
     found = places.groupBy("doc").agg(F.collect_list(F.struct("item", "start", "terms")).alias("places"))
     rows = docs.select(_key().alias("doc"), row.alias("row"), words(F.col("text")).alias("words")).join(found, "doc", "left")
