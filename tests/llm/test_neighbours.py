@@ -36,3 +36,8 @@ def test_odd_vectors_take_no_part(spark):
     found = search(build_index(table, 11), table, 10).collect()
     assert sorted((r.query_id, r.rank, r.vec_id, r.score) for r in found) == [(1, 1, 7, 1.0), (7, 1, 1, 1.0)]
     assert search(build_index(table.limit(0), 11), table, 10).count() == 0
+
+
+def test_shards_grow_with_the_table(spark):
+    few = spark.range(32_000).selectExpr("id AS vec_id", "array(rand(1), rand(2), rand(3), rand(4)) AS embedding")
+    assert build_index(few, 11).count() == 4

@@ -1,16 +1,15 @@
 """Approximate nearest neighbours by small-world graphs, one per shard.
 
-Vectors are dealt into shards of bounded size. In each, every vector links to
-near ones that lie in different directions, and a share of the vectors also
-belongs to sparser layers above. A search walks down the layers to a good
-start and then widens along the links of the lowest one. Graphs are kept as
-flat arrays, one table row per shard; results of all shards are merged.
+Vectors are dealt into shards. In each, every vector links to near ones that
+lie in different directions, and a share of the vectors also belongs to
+sparser layers above. A search walks down the layers to a good start and then
+widens along the links of the lowest one. Graphs are kept as flat arrays, one
+table row per shard; results of all shards are merged.
 """
 
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,10 +18,12 @@ from pyspark.sql import functions as F
 
 from vigil.llm.storage import stored
 
-SHARD_ROWS = 4000
+#: Vectors in a shard, at least and at most.
+SHARD_ROWS = 4000, 50_000
 #: Links of a vector in each direction, and candidates that a search keeps open.
-LINKS, OPEN = 16, 96
-QUERY_BLOCK = 256
+LINKS, OPEN = 16, 200
+#: Rows linked at once, queries that walk a graph together, and queries sent along with one copy of a graph.
+LINK_BLOCK, QUERY_BLOCK, QUERIES_SENT = 256, 256, 2000
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -33,33 +34,47 @@ def usable(vectors: DataFrame) -> DataFrame:
             .where(F.col("vec_id").isNotNull() & F.forall("vector", finite) & F.exists("vector", lambda x: x != 0)))
 
 
-def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * a @ b.T, 0)
+def _nearest(x: np.ndarray, size: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest other rows of ``x`` for some of its rows, nearest first, and their squared distances."""
+    apart = size - 2 * x[rows] @ x.T
+    apart[np.arange(len(rows)), rows] = np.inf
+    count = min(4 * LINKS, len(x) - 1)
+    near = np.argpartition(apart, count - 1, 1)[:, :count]
+    far = np.take_along_axis(apart, near, 1) + size[rows, None]
+    order = np.argsort(far, 1, kind="stable")
+    return np.take_along_axis(near, order, 1), np.take_along_axis(far, order, 1)
 
 
 def link(x: np.ndarray) -> np.ndarray:
     """Links of each row of ``x``, padded with -1: near rows, none hidden behind a nearer link."""
     n = len(x)
-    apart = _distances(x, x)
-    np.fill_diagonal(apart, np.inf)
-    near = np.argsort(apart, 1)[:, :4 * LINKS]
-    row, kept = np.arange(n), np.full((n, LINKS), -1)
-    count = np.zeros(n, int)
-    for k in range(min(near.shape[1], n - 1)):
-        c = near[:, k]
-        hidden = ((kept >= 0) & (apart[kept, c[:, None]] < apart[row, c][:, None])).any(1)
-        take = ~hidden & (count < LINKS)
-        kept[row[take], count[take]] = c[take]
-        count += take
+    x = x.astype(np.float32)
+    size = (x * x).sum(1)
+    # Neighbouring rows form a chain, which keeps the graph connected and so comes before all other links.
+    chain = np.arange(n - 1)
+    pairs, apart = [np.stack([chain, chain + 1], 1)], [np.full(n - 1, -np.inf, np.float32)]
+    for begin in range(0, n if n > 1 else 0, LINK_BLOCK):
+        rows = np.arange(begin, min(begin + LINK_BLOCK, n))
+        near, far = _nearest(x, size, rows)
+        between = size[near][:, :, None] + size[near][:, None] - 2 * x[near] @ x[near].transpose(0, 2, 1)
+        kept = np.zeros(near.shape, bool)
+        for k in range(near.shape[1]):
+            hidden = (kept & (between[:, k] < far[:, k, None])).any(1)
+            kept[:, k] = ~hidden & (kept.sum(1) < LINKS)
+        r, k = np.nonzero(kept)
+        pairs.append(np.stack([rows[r], near[r, k]], 1))
+        apart.append(far[r, k])
     # Links count both ways; a vector that many choose keeps its nearest.
-    a, b = np.nonzero(kept >= 0)[0], kept[kept >= 0]
-    pairs = np.unique(np.concatenate([np.stack([a, b], 1), np.stack([b, a], 1), np.stack([row[:-1], row[1:]], 1)[:n - 1]]), axis=0)
-    order = np.lexsort((apart[pairs[:, 0], pairs[:, 1]], pairs[:, 0]))
-    pairs = pairs[order]
-    place = np.arange(len(pairs)) - np.searchsorted(pairs[:, 0], pairs[:, 0])
+    a, b = np.concatenate(pairs).T
+    a, b, apart = np.concatenate([a, b]), np.concatenate([b, a]), np.tile(np.concatenate(apart), 2)
+    order = np.lexsort((apart, b, a))
+    order = order[np.append(True, (np.diff(a[order]) != 0) | (np.diff(b[order]) != 0))[:len(order)]]
+    order = order[np.lexsort((apart[order], a[order]))]
+    a, b = a[order], b[order]
+    place = np.arange(len(a)) - np.searchsorted(a, a)
     links = np.full((n, 2 * LINKS), -1, np.int32)
     fits = place < 2 * LINKS
-    links[pairs[fits, 0], place[fits]] = pairs[fits, 1]
+    links[a[fits], place[fits]] = b[fits]
     return links
 
 
@@ -98,7 +113,8 @@ def search_graph(x: np.ndarray, layers: list, queries: np.ndarray, keep: int = O
             seen[active[:, None], near] = True
             apart = np.full(near.shape, np.inf)
             r, c = np.nonzero(fresh)
-            apart[r, c] = ((x[members[near[r, c]]] - queries[active[r]]) ** 2).sum(1)
+            away = x[members[near[r, c]]] - queries[active[r]]
+            apart[r, c] = np.einsum("ij,ij->i", away, away)
             ids = np.concatenate([best[active], np.where(fresh, near, -1)], 1)
             all_far = np.concatenate([far[active], apart], 1)
             all_done = np.concatenate([done[active], np.zeros(near.shape, bool)], 1)
@@ -109,15 +125,18 @@ def search_graph(x: np.ndarray, layers: list, queries: np.ndarray, keep: int = O
     return np.where(best >= 0, members[best], -1)
 
 
-def build_index(vectors: DataFrame, keep: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
+def build_index(vectors: DataFrame, keep: int, shard_rows: int | None = None) -> DataFrame:
     """One row per shard: its number and its vectors, ids and graph.
 
     Of equal vectors, the ``keep`` smallest ids are held: no search for fewer
-    neighbours can return another.
+    neighbours can return another. Unless ``shard_rows`` is given, shards grow
+    with the square root of the table, which balances the work of linking
+    vectors within shards against that of searching all shards.
     """
     rank = Window.partitionBy("vector").orderBy("vec_id")
     held = stored(usable(vectors).distinct().withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= keep).drop("rank"), "vectors")
-    shards = max(1, -(-held.count() // shard_rows))
+    count = held.count()
+    shards = max(1, -(-count // (shard_rows or int(np.clip((2000 * count) ** 0.5, *SHARD_ROWS)))))
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("vec_id")
@@ -128,6 +147,8 @@ def build_index(vectors: DataFrame, keep: int, shard_rows: int = SHARD_ROWS) ->
         return pd.DataFrame({"shard": rows["shard"].iloc[:1], "graph": [content]})
 
     dealt = held.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int"))
+    # One task per shard: small partitions would otherwise be merged, and their shards linked one after the other.
+    dealt = dealt.repartitionById(shards, "shard")
     return stored(dealt.groupBy("shard").applyInPandas(build, "shard int, graph binary"), "neighbour-index")
 
 
@@ -136,32 +157,31 @@ def search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     ``score`` is the Euclidean distance in double precision; ties go to the
     smaller id. Queries without a usable vector give no rows, and those with
-    fewer candidates than ``k`` get all of them. Queries meet each shard in
-    blocks.
+    fewer candidates than ``k`` get all of them. A copy of each graph is sent
+    along with every few thousand queries, so no task holds several graphs.
     """
-    blocks = usable(queries).distinct().withColumn("block", F.monotonically_increasing_id())
-    order = Window.partitionBy("deal").orderBy("vec_id")
-    blocks = (blocks.withColumn("deal", F.pmod(F.xxhash64("vec_id"), F.lit(64)))
-              .withColumn("block", F.floor(F.row_number().over(order) / QUERY_BLOCK))
-              .groupBy("deal", "block").agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries")))
-    shards = index.select("shard").agg(F.collect_list("shard").alias("shards"))
-    asked = blocks.withColumn("shard", F.explode(F.lit(sorted(shards.first()[0])).cast("array<int>")))
-
-    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for content, asked_here in zip(batch["graph"], batch["queries"]):
-                x, ids, first, layers = pickle.loads(content)
-                own = np.array([r["vec_id"] for r in asked_here])
-                wanted = np.array([r["vector"] for r in asked_here])
-                out = []
-                for q, near in enumerate(search_graph(x, layers, wanted)):
+    asked = stored(usable(queries).distinct(), "queries")
+    sends, last = max(1, -(-asked.count() // QUERIES_SENT)), index.agg(F.max("shard")).first()[0] or 0
+    tasks = sends * (last + 1)
+    asked = (asked.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(sends)).cast("int"))
+             .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(last)))).repartition(tasks, "shard", "part"))
+    graphs = index.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(sends - 1)))).repartition(tasks, "shard", "part")
+
+    def look_up(graph: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        if len(graph) and len(wanted):
+            x, ids, first, layers = pickle.loads(graph["graph"].iloc[0])
+            own, vectors = wanted["vec_id"].to_numpy(), np.stack(wanted["vector"].to_numpy())
+            for begin in range(0, len(own), QUERY_BLOCK):
+                for q, near in enumerate(search_graph(x, layers, vectors[begin:begin + QUERY_BLOCK]), begin):
                     near = near[near >= 0][:2 * k + 2]
-                    score = np.sqrt(((x[near] - wanted[q]) ** 2).sum(1))
+                    score = np.sqrt(((x[near] - vectors[q]) ** 2).sum(1))
                     rows = [(s, i) for s, v in zip(score, near) for i in ids[first[v]:first[v + 1]] if i != own[q]]
                     out += [(own[q], i, s) for s, i in sorted(rows)[:k]]
-                yield pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
+        return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 
-    found = asked.join(index, "shard").select("graph", "queries").mapInPandas(look_up, "query_id long, vec_id long, score double")
+    found = graphs.groupBy("shard", "part").cogroup(asked.groupBy("shard", "part")).applyInPandas(
+        look_up, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
