@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from vigil.llm import decontamination, near_duplicates, packing, personal_data, quality
 from vigil.llm.jobs import read, tokenizer_file
 from vigil.llm.storage import stored
-from vigil.llm.training import labelled_sample
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that rank below the cut between good and poor texts."""
-    sample = labelled_sample(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"), "quality")
-    return quality.keep_good(docs, quality.train_on(sample))
+    ranking = quality.train_on_labels(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"), "quality")
+    return quality.keep_good(docs, ranking)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -69,3 +69,12 @@ def test_without_both_labels_all_texts_are_equal(spark):
     labels = spark.createDataFrame([], "doc_id long, label int")
     model = quality.train_on(labelled_sample(docs, labels, "label"))
     assert quality.score_texts(docs, model).first().score == 0.5
+
+
+def test_quality_learns_from_all_labelled_texts(spark):
+    # Invented texts; only the last of more than eight thousand show that capitals are poor.
+    docs = spark.range(9000).selectExpr("id AS doc_id", "IF(id % 2 = 0, 'some plain words', 'SOME LOUD WORDS') AS text", "int(id % 2 = 0) AS label")
+    measured = quality._measured(docs, ["label"])
+    assert quality.fit(measured).mean[2] == measured.agg(F.avg(F.col("x")[2])).first()[0]
+    worths = spark.createDataFrame([(0, -1.0)] * 3 + [(1, -0.5), (0, 0.25), (0, 0.25), (1, 0.75), (1, 3.0)], "label int, worth double")
+    assert quality.quantile_cut(worths) == 0.5

@@ -56,7 +56,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, by a ranking that never saw the held-out third."""
     docs, held_out = read(spark, data_dir, "documents"), in_fold("doc_id", 3, 1)
     labels = read(spark, data_dir, "labels").where(~held_out)
-    ranking = quality.train_on(labelled_sample(docs, labels, "quality"))
+    ranking = quality.train_on_labels(docs, labels, "quality")
     return _predictions(quality.score_texts(docs, ranking), held_out, 0.5)
 
 

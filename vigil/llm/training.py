@@ -1,4 +1,4 @@
-"""Bounded samples of labelled documents for the classifiers."""
+"""Labelled documents for the classifiers."""
 
 from __future__ import annotations
 
@@ -14,6 +14,12 @@ def in_fold(doc_id: str, folds: int, fold: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % folds == fold
 
 
+def known_labels(labels: DataFrame, label: str) -> DataFrame:
+    """(doc_id, label) of every document labelled 0 or 1; the smaller one, if it has both."""
+    return (labels.select(F.col("doc_id").cast("long"), F.col(label).cast("int").alias("label"))
+            .where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.min("label").alias("label")))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int = SAMPLE_ROWS) -> DataFrame:
     """Up to ``rows`` labelled documents in an order that depends on their ids alone.
 
