@@ -3,12 +3,13 @@
 import json
 from collections import defaultdict
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from vigil.sources.tables import read_events
 from vigil.streaming.live_metrics import read_event_stream
-from vigil.streaming.screen_flows import fold_screen_flows, read_screen_flows, start_screen_flows
+from vigil.streaming.screen_flows import fold_screen_flows, follow_session, read_screen_flows, start_screen_flows
 
 
 def _name(row):
@@ -48,3 +49,29 @@ def test_any_cut_and_restart_gives_the_whole_paths(spark, data_root, tmp_path, n
     start_screen_flows(read_event_stream(spark, source, 1), path, checkpoint, available_now=True).awaitTermination()
     got = {tuple(r)[:3]: tuple(r)[3:] for r in read_screen_flows(spark, path).collect()}
     assert got == {key: pytest.approx(value) for key, value in flows(ev.collect()).items()}
+
+
+class Remembered:
+    """State of one session, outside a stream."""
+
+    exists = hasTimedOut = False
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def remove(self):
+        self.exists = False
+
+    def setTimeoutDuration(self, ms):
+        self.timeout = ms
+
+
+def test_a_session_is_forgotten_some_days_after_its_last_arrival():
+    state, follow = Remembered(), follow_session(2)
+    rows = pd.DataFrame({"timestamp": [5, 9], "screen": ["Home", "Cart"], "digest": ["a", "b"]})
+    arrive = lambda part: [tuple(r) for frame in follow(("ios", "s"), iter([part]), state) for r in frame.itertuples(index=False)]
+    assert len(arrive(rows)) == 3
+    state.timeout = None  # each arrival needs a time of its own, also one that brings nothing new
+    assert arrive(rows) == [] and state.timeout == 2 * 86_400_000
+    state.hasTimedOut = True
+    assert arrive(rows[:0]) == [] and not state.exists
