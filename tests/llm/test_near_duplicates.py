@@ -1,7 +1,9 @@
 import random
 
 import numpy as np
+import pytest
 
+from vigil.llm import near_duplicates as module
 from vigil.llm.near_duplicates import estimate, merge, near_duplicates, shingles, sketch
 
 SCHEMA = "doc_id long, text string, component_id string"
@@ -52,6 +54,26 @@ def test_components_equal_comparing_all_pairs(spark):
     assert got == brute_force(texts, 2)
 
 
+@pytest.mark.parametrize("dropped", [False, True])
+def test_large_group_of_texts_that_are_apart(spark, monkeypatch, dropped):
+    """Edits of one invented text, most of them too far from each other to be linked."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(4))
+    base, texts = [word() for _ in range(150)], []
+    for i in range(240):
+        copy = texts[i // 2].split() if i and i % 8 == 0 else list(base)
+        for _ in range(2 if i % 8 == 0 else rng.randint(10, 16)):
+            copy[rng.randrange(len(copy))] = "" if dropped else word()
+        texts.append(" ".join(copy))
+    compared, promising = [], module._promising
+    monkeypatch.setattr(module, "_promising", lambda pairs, *rest: compared.append(pairs.count()) or promising(pairs, *rest))
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, words=2).collect()}
+    assert got == brute_force(texts, 2)
+    if not dropped:  # texts that only lose words have fewer differences of their own
+        assert 3 * sum(compared) < len(texts) * (len(texts) - 1) // 2
+
+
 def test_repeated_rows_and_null_ids(spark):
     docs = spark.createDataFrame([(5, "a b c d e f", ""), (5, "a b c d e f", ""), (None, "x y z", ""), (None, None, "")], SCHEMA)
     rows = sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in near_duplicates(docs).collect())

@@ -8,9 +8,12 @@ that agree in a band of registers become candidates; the likelihood of the
 registers compared estimates their similarity; what may pass is confirmed on
 the full shingle sets.
 
-Within a band's bucket, documents are compared with a few leaders first, which
-joins large groups without comparing all their members. Buckets whose members
-are still apart get more leaders, until all that are apart have been compared.
+Within a band's bucket, documents are compared with one leader first, which
+joins large groups without comparing all their members. Where members are still
+apart, they form a group around a centre. In a small group, all that are apart
+are compared. In a large one, most texts are edits of the centre, and two of them
+can only be linked if they share enough of their differences from it. So only
+those are compared that share one of the first few differences.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.llm.blocks import LOWER, WHITE_SPACE, mix, text_blocks, word_hashes
@@ -33,6 +36,8 @@ REGISTERS, ROWS = 120, 4
 RATIO, LARGEST = 1.001, 20.0
 #: The estimate's standard error is 0.04 near the threshold; candidates this far below it are not confirmed.
 MARGIN = 0.2
+#: Groups of up to so many documents compare all members that are apart.
+SMALL_GROUP = 32
 
 _seeds = mix(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64))
 _FACTORS, _SHIFTS = (_seeds[:REGISTERS] >> np.uint64(32) | np.uint64(1)).astype(np.uint32), _seeds[REGISTERS:].astype(np.uint32)
@@ -140,6 +145,80 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
             .mapInArrow(compare, "a long, b long"))
 
 
+def first_differences(own: np.ndarray, centre: np.ndarray, common: np.ndarray, near: bool, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Differences of a set from its group's centre by which its links are found, and the number of all.
+
+    Let two sets have x and y differences from the centre, and p and q shingles.
+    They are linked only if they differ in at most t * (p + q) shingles, with
+    t = (100 - percent) / (100 + percent), so they share (x + y - t * (p + q)) / 2
+    differences or more. If both list theirs in one order, a shared one is among
+    the first few of each. Any order will do; few sets meet by chance if shingles
+    that are ``common`` in the group, listed from rare to frequent, come last, and
+    those of the centre just before them. The first
+    list is for meeting a set that is not linked with the centre and, unless this
+    one is ``near``, has no fewer differences. The second is for a set that is
+    not near, to be met so.
+    """
+    order = np.concatenate([np.setdiff1d(own, centre, assume_unique=True), np.setdiff1d(centre, own, assume_unique=True)])
+    order = np.concatenate([order[~np.isin(order, common)], common[np.isin(common, order)]])
+    n, rest = len(order), 100 - percent
+    # The other is more than t * (q + size of the centre) away from the centre.
+    shared = (n * (100 + percent) + rest * (len(centre) - len(own))) // (2 * (100 + percent)) + 1
+    if not near:
+        shared = max(shared, n - len(own) * rest // (2 * percent))
+    return order[:max(0, n - shared + 1)], order[:0 if near else len(own) * rest // percent + 1], n
+
+
+def _common(members: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """(centre, common): shingles that several of a few members of the group have, from rare to frequent."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, offsets, data in text_blocks(batch.column(1)):
+                sets = shingles(data, offsets, words)
+                yield pa.record_batch([batch.column(0).slice(row, len(sets)), pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))],
+                                      names=["centre", "shingles"])
+
+    few = members.withColumn("place", F.row_number().over(Window.partitionBy("centre").orderBy(F.xxhash64("doc"), "doc"))).where(
+        F.col("place") <= SMALL_GROUP)
+    sets = few.join(docs.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("string")), "doc").select("centre", "text")
+    return (sets.mapInArrow(spread, "centre long, shingles array<long>").select("centre", F.explode("shingles").alias("shingle"))
+            .groupBy("centre", "shingle").agg(F.count("*").alias("n")).where("n > 1")
+            .groupBy("centre").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).getField("shingle").alias("common")))
+
+
+def _sharing(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of a group's members that are apart and share one of their first differences from the centre."""
+
+    def list_differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centre, known, common = None, np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        for batch in batches:
+            ids, near, found = batch.column(0).to_pylist(), batch.column(4).to_pylist(), []
+            for row, offsets, data in text_blocks(batch.column(5)):
+                for i, own in enumerate(shingles(data, offsets, words), row):
+                    if ids[i] != centre:
+                        (_, at, text), = text_blocks(batch.column(6).slice(i, 1))
+                        centre, known = ids[i], shingles(text, at, words)[0]
+                        common = np.array(batch.column(7)[i].as_py() or [], np.int64).view(np.uint64)
+                    found.append(first_differences(own, known, common, near[i], percent))
+            meeting, met = (pa.array([f[k].view(np.int64) for f in found], pa.list_(pa.int64())) for k in (0, 1))
+            yield pa.record_batch([*batch.columns[:5], pa.array([f[2] for f in found], pa.int64()), meeting, met],
+                                  names=["centre", "doc", "n", "component", "near", "away", "meeting", "met"])
+
+    text = lambda key, name: docs.select(F.col("doc_id").cast("long").alias(key), F.col("text").cast("string").alias(name))
+    listed = stored(members.join(text("doc", "own"), "doc").join(text("centre", "middle"), "centre")
+                    .join(_common(members, docs, words), "centre", "left")
+                    .select("centre", "doc", "n", "component", "near", "own", "middle", "common")
+                    .mapInArrow(list_differences, "centre long, doc long, n long, component long, near boolean, away long, "
+                                                  "meeting array<long>, met array<long>"), "differences")
+    one = listed.select("centre", "doc", "n", "component", "near", "away", F.explode("meeting").alias("shingle"))
+    other = listed.select("centre", *(F.col(c).alias(f"other_{c}") for c in ("doc", "n", "component", "away")), F.explode("met").alias("shingle"))
+    differ = (100 + percent) * F.abs(F.col("away") - F.col("other_away")) <= (100 - percent) * (F.col("n") + F.col("other_n"))
+    return (one.join(other, ["centre", "shingle"])
+            .where((F.col("component") != F.col("other_component")) & (F.col("near") | (F.col("away") <= F.col("other_away"))) & differ)
+            .select(F.greatest("doc", "other_doc").alias("a"), F.least("doc", "other_doc").alias("b")))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row.
 
@@ -163,42 +242,53 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     texts = docs.join(buckets.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     texts = stored(texts.select("doc_id", "text"), "candidate-texts")
 
-    found, tried, components, turn = None, None, None, 0
-    while True:
-        members = buckets.withColumn("component", F.col("doc"))
-        if components is not None:
-            named = components.withColumnRenamed("component", "known")
-            members = buckets.join(named, buckets.doc == named.node, "left").select(
-                "band", "doc", "n", F.coalesce("known", "doc").alias("component"))
-        apart = members.groupBy("band").agg(F.count("*").alias("members"), F.min("doc").alias("least"), (
-            F.min("component") != F.max("component")).alias("open")).where("open").drop("open")
-        # Each turn has four times the leaders of the last, up to all members; the first has the smallest id alone.
-        leads = F.col("doc") == F.col("least")
-        if turn:
-            leads = F.pmod(F.xxhash64("doc", "band"), "members") < 4 ** turn
-        leaders = members.join(apart, "band").where(leads).select(
-            "band", F.col("doc").alias("leader"), F.col("n").alias("size"), F.col("component").alias("other"))
-        # Sets whose sizes differ too much can't overlap enough.
-        alike = 100 * F.least("n", "size") >= percent * F.greatest("n", "size")
-        pairs = (members.join(leaders, "band").where((F.col("component") != F.col("other")) & alike)
-                 .select(F.greatest("doc", "leader").alias("a"), F.least("doc", "leader").alias("b")).distinct())
-        if turn == 0:
-            # One leader each joins most of a large group, whose buckets then need no other.
-            pairs = pairs.groupBy("a").agg(F.min("b").alias("b"))
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        most = apart.agg(F.max("members")).first()[0] or 0
-        pairs = stored(pairs, "candidates")
-        if pairs.limit(1).count():
-            links = stored(_confirmed(stored(_promising(pairs, classes, percent / 100 - MARGIN), "promising"),
-                                      texts, words, percent), "links")
-            tried = pairs if tried is None else tried.unionByName(pairs)
-            if links.limit(1).count():
-                found = links if found is None else found.unionByName(links)
-                components = connect(found)
-        if turn and 4 ** turn >= most:
-            break
-        turn += 1
+    found = tried = components = None
+
+    def compare(pairs: DataFrame) -> None:
+        nonlocal found, tried, components
+        pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "candidates")
+        tried = pairs if tried is None else tried.unionByName(pairs)
+        links = stored(_confirmed(stored(_promising(pairs, classes, percent / 100 - MARGIN), "promising"),
+                                  texts, words, percent), "links")
+        if links.limit(1).count():
+            found = links if found is None else found.unionByName(links)
+            components = connect(found)
+
+    def placed(members: DataFrame) -> DataFrame:
+        if components is None:
+            return members.withColumn("component", F.col("doc"))
+        return (members.join(components.select(F.col("node").alias("doc"), F.col("component").alias("known")), "doc", "left")
+                .withColumn("component", F.coalesce("known", "doc")).drop("known"))
+
+    # Sets whose sizes differ too much can't overlap enough.
+    alike = 100 * F.least("n", "size") >= percent * F.greatest("n", "size")
+    leaders = buckets.groupBy("band").agg(F.min(F.struct("doc", "n")).alias("first")).select(
+        "band", F.col("first.doc").alias("leader"), F.col("first.n").alias("size"))
+    # One leader each joins most of a large group.
+    compare(buckets.join(leaders, "band").where((F.col("doc") != F.col("leader")) & alike)
+            .groupBy(F.col("doc").alias("a")).agg(F.min("leader").alias("b")))
+
+    members = placed(buckets)
+    # A bucket's centre is the name of the component with most members there.
+    apart = (members.groupBy("band", "component").agg(F.count("*").alias("members"))
+             .groupBy("band").agg(F.min(F.struct(-F.col("members"), "component")).getField("component").alias("centre"), F.count("*").alias("parts"))
+             .where("parts > 1").select("band", "centre"))
+    groups = stored(members.join(apart, "band").select("centre", "doc", "n", "component").distinct(), "groups")
+    compare(groups.where("component != centre").select(F.col("doc").alias("a"), F.col("centre").alias("b")))
+
+    groups = placed(groups.drop("component"))
+    home = placed(groups.select(F.col("centre").alias("doc")).distinct()).select(F.col("doc").alias("centre"), F.col("component").alias("home"))
+    sizes = groups.groupBy("centre").agg(F.count("*").alias("members"), F.min("component").alias("least"),
+                                         F.max("component").alias("most")).where("least != most").select("centre", "members")
+    groups = stored(groups.join(home, "centre").join(sizes, "centre").select(
+        "centre", "doc", "n", "component", (F.col("component") == F.col("home")).alias("near"), "members"), "groups")
+    small = groups.where(F.col("members") <= SMALL_GROUP)
+    others = small.select("centre", F.col("doc").alias("other"), F.col("n").alias("size"), F.col("component").alias("other_component"))
+    pairs = (small.join(others, "centre").where((F.col("doc") > F.col("other")) & (F.col("component") != F.col("other_component")) & alike)
+             .select(F.col("doc").alias("a"), F.col("other").alias("b")))
+    large = groups.where(F.col("members") > SMALL_GROUP).drop("members")
+    compare(pairs.unionByName(_sharing(large, texts, words, percent)).distinct())
+
     classes = classes.select(*same, "doc")
     if components is not None:
         classes = classes.join(components, classes.doc == components.node, "left").select(
