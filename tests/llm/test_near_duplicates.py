@@ -74,6 +74,24 @@ def test_large_group_of_texts_that_are_apart(spark, monkeypatch, dropped):
         assert 3 * sum(compared) < len(texts) * (len(texts) - 1) // 2
 
 
+def test_large_group_whose_smallest_ids_are_far_from_typical(spark, monkeypatch):
+    """Edits of one invented text; those with the smallest ids are changed most."""
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(4))
+    base, texts = [word() for _ in range(150)], []
+    for i in range(300):
+        copy = list(base)
+        for _ in range(12 - i // 25):
+            copy[rng.randrange(len(copy))] = word()
+        texts.append(" ".join(copy))
+    compared, promising = [], module._promising
+    monkeypatch.setattr(module, "_promising", lambda pairs, *rest: compared.append(pairs.count()) or promising(pairs, *rest))
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()}
+    assert got == brute_force(texts, 5)
+    assert sum(compared) < 10 * len(texts)
+
+
 def test_repeated_rows_and_null_ids(spark):
     docs = spark.createDataFrame([(5, "a b c d e f", ""), (5, "a b c d e f", ""), (None, "x y z", ""), (None, None, "")], SCHEMA)
     rows = sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in near_duplicates(docs).collect())

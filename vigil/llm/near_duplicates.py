@@ -9,8 +9,9 @@ registers compared estimates their similarity; what may pass is confirmed on
 the full shingle sets.
 
 Within a band's bucket, documents are compared with one leader first, which
-joins large groups without comparing all their members. Where members are still
-apart, they form a group around a centre. In a small group, all that are apart
+joins large groups without comparing all their members. The leader is the most
+typical text, whatever its id. Where members are still apart, they form a group
+around such a text, its centre. In a small group, all that are apart
 are compared. In a large one, most texts are edits of the centre, and two of them
 can only be linked if they share enough of their differences from it. So only
 those are compared that share one of the first few differences.
@@ -123,25 +124,34 @@ def _promising(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFrame
             .mapInArrow(judge, "a long, b long"))
 
 
+def _with_text(rows: DataFrame, docs: DataFrame, key: str) -> DataFrame:
+    """Add the text of the document that column ``key`` names."""
+    return rows.join(docs.select(F.col("doc_id").cast("long").alias(key), F.col("text").cast("string").alias(f"text_{key}")), key)
+
+
+def _beside(batch: pa.RecordBatch, key: int, text: int, other: int, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Place and shingles of each row's ``text``, with those of its ``other`` text, read once for neighbours with one ``key``."""
+    ids, last, known = batch.column(key).to_pylist(), None, None
+    for row, offsets, data in text_blocks(batch.column(text)):
+        for i, own in enumerate(shingles(data, offsets, words), row):
+            if known is None or ids[i] != last:
+                (_, at, centre), = text_blocks(batch.column(other).slice(i, 1))
+                last, known = ids[i], shingles(centre, at, words)[0]
+            yield i, own, known
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs whose full shingle sets overlap enough. ``b`` is the leader that many pairs share."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leader, known = None, np.zeros(0, np.uint64)
         for batch in batches:
             keep = np.zeros(len(batch), bool)
-            ids = batch.column(1).to_pylist()
-            for row, offsets, data in text_blocks(batch.column(2)):
-                for i, own in enumerate(shingles(data, offsets, words), row):
-                    if ids[i] != leader:
-                        (_, at, text), = text_blocks(batch.column(3).slice(i, 1))
-                        leader, known = ids[i], shingles(text, at, words)[0]
-                    both = len(np.intersect1d(own, known, assume_unique=True))
-                    keep[i] = 100 * both >= percent * (len(own) + len(known) - both)
+            for i, own, leader in _beside(batch, 1, 2, 3, words):
+                both = len(np.intersect1d(own, leader, assume_unique=True))
+                keep[i] = 100 * both >= percent * (len(own) + len(leader) - both)
             yield batch.select([0, 1]).filter(pa.array(keep))
 
-    side = lambda s: docs.select(F.col("doc_id").cast("long").alias(s), F.col("text").cast("string").alias(f"text_{s}"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
+    return (_with_text(_with_text(pairs, docs, "a"), docs, "b").select("a", "b", "text_a", "text_b")
             .mapInArrow(compare, "a long, b long"))
 
 
@@ -152,12 +162,12 @@ def first_differences(own: np.ndarray, centre: np.ndarray, common: np.ndarray, n
     They are linked only if they differ in at most t * (p + q) shingles, with
     t = (100 - percent) / (100 + percent), so they share (x + y - t * (p + q)) / 2
     differences or more. If both list theirs in one order, a shared one is among
-    the first few of each. Any order will do; few sets meet by chance if shingles
-    that are ``common`` in the group, listed from rare to frequent, come last, and
-    those of the centre just before them. The first
-    list is for meeting a set that is not linked with the centre and, unless this
-    one is ``near``, has no fewer differences. The second is for a set that is
-    not near, to be met so.
+    the first few of each. Any order will do; few sets meet by chance if the
+    differences that are ``common`` in the group, listed from rare to frequent,
+    come last, and other shingles of the centre just before them. The first list is
+    for meeting a set that is not linked with the centre and, unless this one is
+    ``near``, has no fewer differences. The second is for a set that is not near,
+    to be met so.
     """
     order = np.concatenate([np.setdiff1d(own, centre, assume_unique=True), np.setdiff1d(centre, own, assume_unique=True)])
     order = np.concatenate([order[~np.isin(order, common)], common[np.isin(common, order)]])
@@ -170,19 +180,16 @@ def first_differences(own: np.ndarray, centre: np.ndarray, common: np.ndarray, n
 
 
 def _common(members: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-    """(centre, common): shingles that several of a few members of the group have, from rare to frequent."""
+    """(centre, common): differences from the centre that several of a few members have, from rare to frequent."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, offsets, data in text_blocks(batch.column(1)):
-                sets = shingles(data, offsets, words)
-                yield pa.record_batch([batch.column(0).slice(row, len(sets)), pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))],
-                                      names=["centre", "shingles"])
+            found = [np.setxor1d(own, centre, assume_unique=True).view(np.int64) for _, own, centre in _beside(batch, 0, 1, 2, words)]
+            yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["centre", "shingles"])
 
     few = members.withColumn("place", F.row_number().over(Window.partitionBy("centre").orderBy(F.xxhash64("doc"), "doc"))).where(
         F.col("place") <= SMALL_GROUP)
-    sets = few.join(docs.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("string")), "doc").select("centre", "text")
-    return (sets.mapInArrow(spread, "centre long, shingles array<long>").select("centre", F.explode("shingles").alias("shingle"))
+    return (_with_text(_with_text(few, docs, "doc"), docs, "centre").select("centre", "text_doc", "text_centre").mapInArrow(spread, "centre long, shingles array<long>").select("centre", F.explode("shingles").alias("shingle"))
             .groupBy("centre", "shingle").agg(F.count("*").alias("n")).where("n > 1")
             .groupBy("centre").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).getField("shingle").alias("common")))
 
@@ -191,24 +198,18 @@ def _sharing(members: DataFrame, docs: DataFrame, words: int, percent: int) -> D
     """Pairs (a, b) of a group's members that are apart and share one of their first differences from the centre."""
 
     def list_differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centre, known, common = None, np.zeros(0, np.uint64), np.zeros(0, np.uint64)
         for batch in batches:
-            ids, near, found = batch.column(0).to_pylist(), batch.column(4).to_pylist(), []
-            for row, offsets, data in text_blocks(batch.column(5)):
-                for i, own in enumerate(shingles(data, offsets, words), row):
-                    if ids[i] != centre:
-                        (_, at, text), = text_blocks(batch.column(6).slice(i, 1))
-                        centre, known = ids[i], shingles(text, at, words)[0]
-                        common = np.array(batch.column(7)[i].as_py() or [], np.int64).view(np.uint64)
-                    found.append(first_differences(own, known, common, near[i], percent))
+            near, found, last, common = batch.column(4).to_pylist(), [], None, None
+            for i, own, centre in _beside(batch, 0, 5, 6, words):
+                if centre is not last:
+                    last, common = centre, np.array(batch.column(7)[i].as_py() or [], np.int64).view(np.uint64)
+                found.append(first_differences(own, centre, common, near[i], percent))
             meeting, met = (pa.array([f[k].view(np.int64) for f in found], pa.list_(pa.int64())) for k in (0, 1))
             yield pa.record_batch([*batch.columns[:5], pa.array([f[2] for f in found], pa.int64()), meeting, met],
                                   names=["centre", "doc", "n", "component", "near", "away", "meeting", "met"])
 
-    text = lambda key, name: docs.select(F.col("doc_id").cast("long").alias(key), F.col("text").cast("string").alias(name))
-    listed = stored(members.join(text("doc", "own"), "doc").join(text("centre", "middle"), "centre")
-                    .join(_common(members, docs, words), "centre", "left")
-                    .select("centre", "doc", "n", "component", "near", "own", "middle", "common")
+    listed = stored(_with_text(_with_text(members, docs, "doc"), docs, "centre").join(_common(members, docs, words), "centre", "left")
+                    .select("centre", "doc", "n", "component", "near", "text_doc", "text_centre", "common")
                     .mapInArrow(list_differences, "centre long, doc long, n long, component long, near boolean, away long, "
                                                   "meeting array<long>, met array<long>"), "differences")
     one = listed.select("centre", "doc", "n", "component", "near", "away", F.explode("meeting").alias("shingle"))
@@ -237,8 +238,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     bands = F.array(*(F.xxhash64(F.lit(k), F.expr(f"substring(registers, {2 * ROWS * k + 1}, {2 * ROWS})"))
                       for k in range(REGISTERS // ROWS)))
     entries = classes.where("doc IS NOT NULL").select("doc", F.col("size").alias("n"), F.explode(bands).alias("band"))
-    shared = entries.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select("band")
-    buckets = stored(entries.join(shared, "band", "left_semi"), "buckets")
+    shared = entries.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    buckets = stored(entries.join(shared, "band"), "buckets")
     texts = docs.join(buckets.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     texts = stored(texts.select("doc_id", "text"), "candidate-texts")
 
@@ -247,7 +248,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     def compare(pairs: DataFrame) -> None:
         nonlocal found, tried, components
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "candidates")
-        tried = pairs if tried is None else tried.unionByName(pairs)
+        both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        tried = both if tried is None else tried.unionByName(both)
         links = stored(_confirmed(stored(_promising(pairs, classes, percent / 100 - MARGIN), "promising"),
                                   texts, words, percent), "links")
         if links.limit(1).count():
@@ -260,28 +262,34 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         return (members.join(components.select(F.col("node").alias("doc"), F.col("component").alias("known")), "doc", "left")
                 .withColumn("component", F.coalesce("known", "doc")).drop("known"))
 
+    def around(groups: DataFrame) -> DataFrame:
+        """Tell which members are ``near``, which is in the component of their group's centre."""
+        home = placed(groups.select(F.col("centre").alias("doc")).distinct()).select(F.col("doc").alias("centre"), F.col("component").alias("home"))
+        return placed(groups).join(home, "centre").select("centre", "doc", "n", "component", (F.col("component") == F.col("home")).alias("near"))
+
     # Sets whose sizes differ too much can't overlap enough.
     alike = 100 * F.least("n", "size") >= percent * F.greatest("n", "size")
-    leaders = buckets.groupBy("band").agg(F.min(F.struct("doc", "n")).alias("first")).select(
-        "band", F.col("first.doc").alias("leader"), F.col("first.n").alias("size"))
+    # A text is typical if it shares many and large buckets; each edit takes it out of some. The most typical one leads.
+    typical = buckets.groupBy("doc").agg((-F.sum("members")).alias("rank"))
+    leaders = buckets.join(typical, "doc").groupBy("band").agg(F.min(F.struct("rank", "doc", "n")).alias("first")).select(
+        "band", "first.rank", F.col("first.doc").alias("leader"), F.col("first.n").alias("size"))
+    led = stored(buckets.join(leaders, "band").select("band", "doc", "n", "rank", "leader", "size"), "leaders")
     # One leader each joins most of a large group.
-    compare(buckets.join(leaders, "band").where((F.col("doc") != F.col("leader")) & alike)
-            .groupBy(F.col("doc").alias("a")).agg(F.min("leader").alias("b")))
-
-    members = placed(buckets)
-    # A bucket's centre is the name of the component with most members there.
-    apart = (members.groupBy("band", "component").agg(F.count("*").alias("members"))
-             .groupBy("band").agg(F.min(F.struct(-F.col("members"), "component")).getField("component").alias("centre"), F.count("*").alias("parts"))
-             .where("parts > 1").select("band", "centre"))
-    groups = stored(members.join(apart, "band").select("centre", "doc", "n", "component").distinct(), "groups")
-    compare(groups.where("component != centre").select(F.col("doc").alias("a"), F.col("centre").alias("b")))
-
-    groups = placed(groups.drop("component"))
-    home = placed(groups.select(F.col("centre").alias("doc")).distinct()).select(F.col("doc").alias("centre"), F.col("component").alias("home"))
+    compare(led.where((F.col("doc") != F.col("leader")) & alike)
+            .groupBy(F.col("doc").alias("a")).agg(F.min(F.struct("rank", "leader")).getField("leader").alias("b")))
+
+    # Buckets where members are still apart form a group around the most typical text that any of them has met.
+    best = led.groupBy("doc").agg(F.min(F.struct("rank", "leader")).alias("best"))
+    apart = (placed(led.select("band", "doc")).join(best, "doc").groupBy("band")
+             .agg(F.min("best").getField("leader").alias("centre"), F.min("component").alias("least"), F.max("component").alias("most"))
+             .where("least != most").select("band", "centre"))
+    groups = stored(led.join(apart, "band").select("centre", "doc", "n").distinct(), "groups")
+    compare(around(groups).where(~F.col("near")).select(F.col("doc").alias("a"), F.col("centre").alias("b")))
+
+    groups = around(groups)
     sizes = groups.groupBy("centre").agg(F.count("*").alias("members"), F.min("component").alias("least"),
                                          F.max("component").alias("most")).where("least != most").select("centre", "members")
-    groups = stored(groups.join(home, "centre").join(sizes, "centre").select(
-        "centre", "doc", "n", "component", (F.col("component") == F.col("home")).alias("near"), "members"), "groups")
+    groups = stored(groups.join(sizes, "centre"), "groups")
     small = groups.where(F.col("members") <= SMALL_GROUP)
     others = small.select("centre", F.col("doc").alias("other"), F.col("n").alias("size"), F.col("component").alias("other_component"))
     pairs = (small.join(others, "centre").where((F.col("doc") > F.col("other")) & (F.col("component") != F.col("other_component")) & alike)
