@@ -59,3 +59,16 @@ def test_repeated_rows_and_ids_are_copies(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA), 30).count() == 0
+
+
+def test_shared_passages_shorter_than_the_cut(spark):
+    """Invented prose: 51 words are shared although fewer than 400 bytes and written differently."""
+    rng = random.Random(5)
+    prose = lambda n: ["".join(rng.choice("abcdeé") for _ in range(5)) for _ in range(n)]
+    long, short, twice = prose(51), prose(25), prose(80)
+    texts = [" ".join(prose(70) + long + prose(9)), " ".join(prose(3)) + ".\n" + ",  ".join(long).replace("a", "A"),
+             " ".join(prose(30) + short + prose(30)), " ".join(prose(40) + short + prose(30)),
+             " ".join(twice + prose(5) + twice), " ".join(long[:50]), " ".join(prose(60)), "", None]
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA).repartition(3)
+    got = {r.doc_id: (r.shared, len(r.spans) // 2) for r in remove_repeats(docs).collect()}
+    assert got == {0: (True, 0), 1: (True, 0), 4: (False, 2)} | {i: (False, 0) for i in (2, 3, 5, 6, 7, 8)}

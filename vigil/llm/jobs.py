@@ -61,10 +61,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document once strings of 400 bytes that repeat are cut."""
+    """What is left of every document once strings of 400 bytes that repeat are cut.
+
+    ``shared`` marks every document that has a passage of over 50 words in common
+    with another, and some that have one of 27 to 50.
+    """
     cut = repeats.remove_repeats(read(spark, data_dir, "documents"), 400)
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
-                      (F.size("spans") / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+                      (F.size("spans") / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+                      "shared")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
