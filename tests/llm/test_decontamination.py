@@ -79,3 +79,47 @@ def test_without_passages_keeps_every_other_row(spark):
     assert kept.columns == docs.columns
     assert sorted(map(str, kept.collect())) == sorted(str(r) for r in docs.collect() if passage not in (r.text or ""))
     assert without_passages(docs, items.limit(0)).count() == len(texts) and without_passages(docs.limit(0), items).count() == 0
+
+
+def overlap(spark, folder, docs, passage):
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(9, passage)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    return jobs.benchmark_overlap(spark, str(folder))
+
+
+def test_overlap_gives_every_row_its_own_result(spark, tmp_path):
+    """Invented passages; ids and whole rows repeat, ids and texts are missing."""
+    passage = " ".join(f"word{i}" for i in range(10))
+    docs = [(1, passage), (1, passage), (1, "other " + passage), (1, "other"), (None, passage), (None, passage), (None, None), (2, None), (3, "")]
+    found = overlap(spark, tmp_path, docs, passage).collect()
+    expected = [(i, len((t or "").split()), 10 * (passage in (t or "")), int(passage in (t or ""))) for i, t in docs]
+    assert sorted(map(str, expected)) == sorted(str((r.doc_id, r.n_words, r.n_hit, r.n_near)) for r in found)
+
+
+def test_near_passages_are_found_anywhere_in_a_text(spark):
+    """Invented words; up to two others stand between the rare ones, or three, which is too many."""
+    text = lambda before, between: " ".join(["x"] * before + ["alpha"] + ["y"] * between + ["beta"])
+    docs = spark.createDataFrame([(10 * before + n, text(before, n)) for before in range(40) for n in range(4)], "doc_id long, text string")
+    items = spark.createDataFrame([(9, "alpha beta")], "item_id long, text string")
+    assert {r.doc_id for r in proximity_matches(docs, items, 2).collect()} == {10 * before + n for before in range(40) for n in range(3)}
+
+
+def shuffled(node):
+    """Columns that each shuffle of a physical plan moves."""
+    if node.nodeName().startswith("AdaptiveSparkPlan"):
+        node = node.executedPlan()
+    columns, below = node.output(), node.children()
+    own = [{columns.apply(i).name() for i in range(columns.size())}] if node.nodeName() == "Exchange" else []
+    return own + [found for i in range(below.size()) for found in shuffled(below.apply(i))]
+
+
+def test_counting_words_moves_no_text(spark, tmp_path):
+    passage = " ".join(f"word{i}" for i in range(10))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = overlap(spark, tmp_path, [(1, passage), (2, "clean text")], passage)._jdf.queryExecution().executedPlan()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    counted = [columns for columns in shuffled(plan) if "n_words" in columns]
+    assert counted and not any(columns & {"text", "words"} for columns in counted)

op3_decontamination: keep texts where they are read

Symptom: the query shuffles 3.3 times what it reads, 1686 MB for 0.51 GB of documents.
Evidence: 1269 MB of that are the word lists of all documents, moved to join the matches of 3 % of them; 212 MB are rare words, copied once for each distance at which their partner may stand.
Fix: count words in the scan, compare only texts that hold a passage's rare words, and join the small results by id and text hash; rare words now meet their partner by stretch of the document.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 419 -> 423 s, shuffle 1.48 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 2.42 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 177 -> 143 MB; at 6 GB of input CPU 2889 -> 2728 s, shuffle 15.19 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 18.15 -> 24.21 GB, longest task 31 -> 37 s, peak JVM execution memory of a task 236 -> 204 MB; with hot keys, at 0.6 GB of input CPU 281 -> 300 s, shuffle 0.65 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.74 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 137 -> 137 MB.

@@ -40,6 +40,11 @@ def _key() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
 
 
+def _version() -> Column:
+    """Tells the texts of one key apart."""
+    return F.xxhash64("text")
+
+
 def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """Distinct positional postings (term, doc, position) of the given distinct ``terms``, positions from 0."""
     placed = docs.select(_key().alias("doc"), F.posexplode(words(F.col("text"))).alias("position", "term"))
@@ -78,10 +83,14 @@ def rare_pairs(index: DataFrame, wanted: DataFrame, slack: int) -> DataFrame:
     held = index.withColumnRenamed("term", "first").join(wanted, "first")
     single = held.where("second IS NULL").withColumn("at", F.col("position"))
     expected = F.col("position") + F.col("gap")
+    # The two words meet by stretch of the document: one or two rows for each place, not one for each distance.
+    stretch = lambda place: F.floor(place / (1 + 8 * slack))
     nearby = (held.where("second IS NOT NULL")
-              .withColumn("at", F.explode(F.sequence(expected - slack, expected + slack))))
-    other = index.select(F.col("term").alias("second"), "doc", F.col("position").alias("at"))
-    return nearby.join(other, ["second", "doc", "at"]).unionByName(single)
+              .withColumn("stretch", F.explode(F.sequence(stretch(expected - slack), stretch(expected + slack)))))
+    other = index.select(F.col("term").alias("_term"), F.col("doc").alias("_doc"), F.col("position").alias("at"))
+    met = nearby.join(other, (F.col("second") == F.col("_term")) & (F.col("doc") == F.col("_doc"))
+                      & (F.col("stretch") == stretch(F.col("at"))) & (F.abs(F.col("at") - expected) <= slack))
+    return met.drop("_term", "_doc", "stretch").unionByName(single)
 
 
 def proximity_matches(docs: DataFrame, items: DataFrame, slack: int, window: int = WINDOW) -> DataFrame:
@@ -92,52 +101,57 @@ def proximity_matches(docs: DataFrame, items: DataFrame, slack: int, window: int
 def phrase_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack: int | None = None) -> DataFrame:
     """Words of each document that lie in a passage of ``window`` consecutive words of an item.
 
-    Returns, for every row, ``doc_id``, ``words``, ``hits`` (0-based positions
-    of hit words, rising) and ``items`` (ids, as strings, of the items found,
-    sorted). An item of fewer words is one passage; an item or document
-    without words has none. Each row is judged by its own text, also where ids
-    repeat or are missing. With ``slack``, ``near`` has the items of which the
-    two rarest words of some window stand within ``slack`` of their distance.
+    Returns, for every row, ``doc_id``, ``words``, ``n_words``, ``hits``
+    (0-based positions of hit words, rising) and ``items`` (ids, as strings, of
+    the items found, sorted). An item of fewer words is one passage; an item or
+    document without words has none. Each row is judged by its own text, also
+    where ids repeat or are missing. With ``slack``, ``near`` has the items of
+    which the two rarest words of some window stand within ``slack`` of their
+    distance.
+
+    ``n_words`` is counted where the texts are read, so a caller that leaves out
+    ``words`` spares moving every text to its matches.
     """
-    return _matched(docs, F.col("doc_id"), items, window, slack).withColumnRenamed("row", "doc_id")
+    found = _matched(docs, items, window, slack).distinct()
+    rows = docs.select("doc_id", "text", _key().alias("doc"), _version().alias("version"), F.size(words(F.col("text"))).alias("n_words"))
+    listed = {"hits": "array<int>", "items": "array<string>"} | ({} if slack is None else {"near": "array<string>"})
+    return rows.join(found, ["doc", "version"], "left").select(
+        "doc_id", words(F.col("text")).alias("words"), "n_words",
+        *[F.coalesce(c, F.array().cast(kind)).alias(c) for c, kind in listed.items()])
 
 
 def without_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """The rows of ``docs`` whose text holds no passage of an item.
 
-    Only texts that hold the rarest words of a passage at their distance are
-    compared in full; what is found is then taken out by key.
+    What is found is taken out by key.
     """
-    version = F.xxhash64("text")
-    compared = _matched(docs, F.struct(_key().alias("_doc"), version.alias("_version")), items, window, candidates_only=True)
-    hit = stored(compared.where(F.size("hits") > 0).select("row.*").distinct(), "hits")
-    return docs.join(hit, (_key() == hit["_doc"]) & (version == hit["_version"]), "left_anti")
+    hit = stored(_matched(docs, items, window).where(F.size("hits") > 0).select("doc", "version").distinct(), "hits")
+    return docs.join(hit, (_key() == hit["doc"]) & (_version() == hit["version"]), "left_anti")
 
 
-def _matched(docs: DataFrame, row: Column, items: DataFrame, window: int, slack: int | None = None,
-             candidates_only: bool = False) -> DataFrame:
-    """(row, words, hits, items) and, with ``slack``, near, of every document, where ``row`` is what to keep of it.
+def _matched(docs: DataFrame, items: DataFrame, window: int, slack: int | None = None) -> DataFrame:
+    """(doc, version, hits, items) and, with ``slack``, near, of the documents that can hold a passage.
 
-    With ``candidates_only``, documents that can't hold a passage are left out.
+    Only texts that hold the rarest words of a passage at their distance are
+    compared in full.
     """
     known = stored(item_words(items), "items")
     wanted = stored(anchors(known, docs, window), "anchors")
     terms = wanted.select(F.explode(F.array("first", "second")).alias("term")).dropna().distinct()
     index = stored(build_index(docs, terms), "postings")
-    starts = rare_pairs(index, wanted, 0).select("doc", "item", "copy", (F.col("position") - F.col("place")).alias("start")).distinct()
-    if candidates_only:
-        starts = stored(starts, "starts")
-        # The stored table's size is known, so Spark moves it, and not the texts, while it is small.
-        candidates = stored(starts.select(F.col("doc").alias("_candidate")).distinct(), "candidates")
-        docs = docs.join(candidates, _key() == F.col("_candidate"), "left_semi")
+    pairs = stored(rare_pairs(index, wanted, slack or 0), "pairs")
+    # The stored table's size is known, so Spark moves it, and not the texts, while it is small.
+    candidates = stored(pairs.select(F.col("doc").alias("_candidate")).distinct(), "candidates")
+    starts = (pairs.where("second IS NULL OR at = position + gap")
+              .select("doc", "item", "copy", (F.col("position") - F.col("place")).alias("start")).distinct())
     places = starts.join(known, ["item", "copy"])
     found = places.groupBy("doc").agg(F.collect_list(F.struct("item", "start", "terms")).alias("places"))
-    rows = docs.select(_key().alias("doc"), row.alias("row"), words(F.col("text")).alias("words")).join(found, "doc", "left")
+    rows = (docs.join(candidates, _key() == F.col("_candidate"), "left_semi")
+            .select(_key().alias("doc"), _version().alias("version"), "text").join(found, "doc", "left"))
     near = []
     if slack is not None:
-        pairs = rare_pairs(index, wanted, slack).groupBy("doc").agg(
-            F.collect_set(F.struct("item", "first", "position", "second", "at")).alias("pairs"))
-        rows = rows.join(pairs, "doc", "left")
+        met = pairs.groupBy("doc").agg(F.collect_set(F.struct("item", "first", "position", "second", "at")).alias("pairs"))
+        rows = rows.join(met, "doc", "left")
         stands = lambda p: (F.get("words", p["position"]) == p["first"]) & (p["second"].isNull() | (F.get("words", p["at"]) == p["second"]))
         near = [F.coalesce(F.array_sort(F.array_distinct(F.transform(F.filter("pairs", stands), lambda p: p["item"]))),
                            F.array().cast("array<string>")).alias("near")]
@@ -152,7 +166,7 @@ def _matched(docs: DataFrame, row: Column, items: DataFrame, window: int, slack:
             F.filter(begins, lambda i: F.slice(place["terms"], i + 1, least) == F.slice("words", place["start"] + i + 1, least)),
             lambda i: F.struct((place["start"] + i).alias("from"), (place["start"] + i + least - 1).alias("to"), place["item"].alias("item")))
 
-    matched = rows.withColumn("runs", F.flatten(F.transform("places", runs)))
+    matched = rows.withColumn("words", words(F.col("text"))).withColumn("runs", F.flatten(F.transform("places", runs)))
     hits = F.array_sort(F.array_distinct(F.flatten(F.transform("runs", lambda r: F.sequence(r["from"], r["to"])))))
-    return matched.select("row", "words", F.coalesce(hits, F.array().cast("array<int>")).alias("hits"),
+    return matched.select("doc", "version", F.coalesce(hits, F.array().cast("array<int>")).alias("hits"),
                           F.coalesce(F.array_sort(F.array_distinct("runs.item")), F.array().cast("array<string>")).alias("items"), *near)

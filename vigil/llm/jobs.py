@@ -96,7 +96,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     found = decontamination.phrase_matches(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), slack=2)
     return found.select(
-        "doc_id", F.size("words").cast("long").alias("n_words"), F.size("hits").cast("long").alias("n_hit"),
+        "doc_id", F.col("n_words").cast("long"), F.size("hits").cast("long").alias("n_hit"),
         F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.size("hits") > 0).alias("contaminated"), F.size("near").cast("long").alias("n_near"))
 
