op3_decontamination, pipeline: split candidate texts into words once

Symptom: since texts stay where they are read, removing passages in the pipeline takes 522 CPU seconds for 0.51 GB instead of 397.
Evidence: one stage compares 7058 candidate texts in 141 CPU seconds, 5 before, as it splits a text again for each comparison.
Fix: list the words of candidate texts before the join with their matches, not after it.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 419 -> 423 s, shuffle 1.48 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 2.42 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 177 -> 143 MB; at 6 GB of input CPU 2889 -> 2728 s, shuffle 15.19 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 18.15 -> 24.21 GB, longest task 31 -> 37 s, peak JVM execution memory of a task 236 -> 204 MB; with hot keys, at 0.6 GB of input CPU 281 -> 300 s, shuffle 0.65 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.74 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 137 -> 137 MB.

@@ -146,8 +146,9 @@ def _matched(docs: DataFrame, items: DataFrame, window: int, slack: int | None =
               .select("doc", "item", "copy", (F.col("position") - F.col("place")).alias("start")).distinct())
     places = starts.join(known, ["item", "copy"])
     found = places.groupBy("doc").agg(F.collect_list(F.struct("item", "start", "terms")).alias("places"))
+    # Words are listed before the join: after it, Spark may split the text anew for each comparison.
     rows = (docs.join(candidates, _key() == F.col("_candidate"), "left_semi")
-            .select(_key().alias("doc"), _version().alias("version"), "text").join(found, "doc", "left"))
+            .select(_key().alias("doc"), _version().alias("version"), words(F.col("text")).alias("words")).join(found, "doc", "left"))
     near = []
     if slack is not None:
         met = pairs.groupBy("doc").agg(F.collect_set(F.struct("item", "first", "position", "second", "at")).alias("pairs"))
@@ -166,7 +167,7 @@ def _matched(docs: DataFrame, items: DataFrame, window: int, slack: int | None =
             F.filter(begins, lambda i: F.slice(place["terms"], i + 1, least) == F.slice("words", place["start"] + i + 1, least)),
             lambda i: F.struct((place["start"] + i).alias("from"), (place["start"] + i + least - 1).alias("to"), place["item"].alias("item")))
 
-    matched = rows.withColumn("words", words(F.col("text"))).withColumn("runs", F.flatten(F.transform("places", runs)))
+    matched = rows.withColumn("runs", F.flatten(F.transform("places", runs)))
     hits = F.array_sort(F.array_distinct(F.flatten(F.transform("runs", lambda r: F.sequence(r["from"], r["to"])))))
     return matched.select("doc", "version", F.coalesce(hits, F.array().cast("array<int>")).alias("hits"),
                           F.coalesce(F.array_sort(F.array_distinct("runs.item")), F.array().cast("array<string>")).alias("items"), *near)
